@@ -1,0 +1,153 @@
+"""Upload-driven incremental state with Structured Streaming.
+
+The stream carries upload events: one `exports` row per uploaded export, in
+upload order.  Each micro-batch (`foreachBatch`) loads the log rows of just the
+exports in that batch (a pushed-down `export_id IN (...)` filter on the log
+table), keeps per user only the newest export, and replaces those users' part
+of the state.  A newer export is a full snapshot, so replacement is exact, late
+entries included; an export that is older than what the state holds (a replay)
+changes nothing.
+
+State is stored as one version per batch id, committed by a marker after it is
+written.  A batch re-run after a failure recomputes the same version from the
+previous one, so restarting from the checkpoint never applies an upload twice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from filmlake.operators import activity, enrich, staging
+from filmlake.schemas import EXPORTS_SCHEMA
+from filmlake.sources.marts import _fs
+
+
+class VersionedState:
+    """Named tables stored per batch id under `root`, committed by marker files."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def committed(self, before: int | None = None) -> int | None:
+        fs, p = _fs(self.spark, f"{self.root}/_commits")
+        if not fs.exists(p):
+            return None
+        ids = [int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit()]
+        ids = [i for i in ids if before is None or i < before]
+        return max(ids) if ids else None
+
+    def read(self, name: str, version: int | None, schema) -> DataFrame:
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/v-{version:012d}/{name}")
+
+    def write(self, version: int, tables: dict[str, DataFrame]) -> None:
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(f"{self.root}/v-{version:012d}/{name}")
+        fs, marker = _fs(self.spark, f"{self.root}/_commits/{version:012d}")
+        fs.create(marker, True).close()
+
+
+LATEST_SCHEMA = "user_id bigint, uploaded_at timestamp, export_id bigint"
+
+
+def upload_events(spark: SparkSession, events_dir: str, uploads_per_batch: int = 1) -> DataFrame:
+    """Stream of upload events (exports rows) landing as files in `events_dir`,
+    taken in file order."""
+    return (spark.readStream.schema(EXPORTS_SCHEMA).option("maxFilesPerTrigger", uploads_per_batch)
+            .parquet(events_dir))
+
+
+def newest_uploads(batch: DataFrame, prev_latest: DataFrame) -> DataFrame:
+    """Per user of the batch, its newest upload when it is newer than the state's."""
+    order = F.struct("uploaded_at", "export_id")
+    newest = (batch.groupBy("user_id").agg(F.max(order).alias("n"))
+              .select("user_id", "n.uploaded_at", "n.export_id"))
+    prev = prev_latest.select("user_id", F.struct("uploaded_at", "export_id").alias("p"))
+    return (newest.join(prev, "user_id", "left")
+            .filter(F.col("p").isNull() | (F.struct("uploaded_at", "export_id") > F.col("p")))
+            .select("user_id", "uploaded_at", "export_id"))
+
+
+def replace_users(prev: DataFrame, fresh: DataFrame, winners: DataFrame) -> DataFrame:
+    """State rows of users not replaced, plus the fresh rows of replaced users."""
+    keep = prev.join(winners.select("user_id"), "user_id", "left_anti")
+    return keep.unionByName(fresh.join(winners.select("user_id"), "user_id", "left_semi"))
+
+
+def run_upload_stream(spark: SparkSession, events: DataFrame, checkpoint_dir: str,
+                      on_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Process every available upload, then stop (restartable from `checkpoint_dir`)."""
+    return (events.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True).start())
+
+
+def _batch_logs(batch: DataFrame, log: DataFrame, winners: DataFrame, file: str) -> DataFrame:
+    """Rows of `log` for the winning uploads that list `file`.
+
+    The export ids of one micro-batch are few (bounded by the trigger size), so
+    they are passed as literals and reach the Parquet scan as a pushed filter.
+    """
+    ids = [r[0] for r in winners.select("export_id").collect()]
+    listed = batch.filter(F.array_contains("files", file)).select("export_id")
+    return log.filter(F.col("export_id").isin(ids)).join(listed, "export_id", "left_semi")
+
+
+WEEKLY_SCHEMA = "user_id bigint, week date, n bigint"
+
+
+def weekly_activity_batch(spark: SparkSession, watch_log: DataFrame, state: VersionedState):
+    """foreachBatch function keeping each user's weekly watch counts current."""
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        prev_v = state.committed(before=batch_id)
+        prev_latest = state.read("latest", prev_v, LATEST_SCHEMA)
+        winners = newest_uploads(batch, prev_latest).cache()
+        rows = _batch_logs(batch, watch_log, winners, "watched.csv")
+        fresh = activity.weekly_activity(staging.stg_watched(rows))
+        counts = replace_users(state.read("weekly", prev_v, WEEKLY_SCHEMA), fresh, winners)
+        latest = replace_users(prev_latest, winners, winners)
+        state.write(batch_id, {"weekly": counts, "latest": latest})
+        winners.unpersist()
+    return on_batch
+
+
+FILMS_SCHEMA = "user_id bigint, movie_title string, release_year int"
+
+
+def new_films_batch(spark: SparkSession, logs: dict[str, DataFrame], cache: DataFrame,
+                    state: VersionedState):
+    """foreachBatch function keeping the wanted films missing from the cache.
+
+    State: each user's distinct wanted films of the newest upload; output: the
+    distinct films of all users minus the cache, one row per film.
+    """
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        prev_v = state.committed(before=batch_id)
+        prev_latest = state.read("latest", prev_v, LATEST_SCHEMA)
+        winners = newest_uploads(batch, prev_latest).cache()
+        staged = {"watched.csv": staging.stg_watched, "ratings.csv": staging.stg_ratings,
+                  "watchlist.csv": staging.stg_watchlist}
+        fresh = None
+        for file, stage in staged.items():
+            part = stage(_batch_logs(batch, logs[file], winners, file)).select("user_id", "movie_title",
+                                                                                 "release_year")
+            fresh = part if fresh is None else fresh.unionByName(part)
+        fresh = fresh.filter(F.col("movie_title").isNotNull()).distinct()
+        films = replace_users(state.read("films", prev_v, FILMS_SCHEMA), fresh, winners)
+        latest = replace_users(prev_latest, winners, winners)
+        state.write(batch_id, {"films": films, "latest": latest})
+        winners.unpersist()
+    return on_batch
+
+
+def current_weekly(state: VersionedState) -> DataFrame:
+    return state.read("weekly", state.committed(), WEEKLY_SCHEMA)
+
+
+def current_missing(state: VersionedState, cache: DataFrame) -> DataFrame:
+    films = state.read("films", state.committed(), FILMS_SCHEMA)
+    return enrich.missing_films(enrich.unique_films(films), cache)
