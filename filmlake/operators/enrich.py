@@ -1,8 +1,8 @@
 """Catalog enrichment: which films are wanted, which are missing from the cache,
 how a missing film is matched to a metadata document, and appending matches.
 
-Matching is two equi-joins (title + year, then title only for the rest) and a
-min-aggregate per film for the first hit; no candidate list is ever collected.
+Matching is one equi-join on the title and a min-aggregate per film for the
+first hit; no candidate list is ever collected.
 """
 
 from __future__ import annotations
@@ -49,28 +49,24 @@ def documents(docs: DataFrame) -> DataFrame:
                        doc["popularity"].alias("doc_popularity"))
 
 
-def _best(hits: DataFrame, kind: str) -> DataFrame:
-    """Per film the hit with the highest popularity (unknown last), then the
-    smallest source id."""
-    rank = F.struct(F.col("doc_popularity").isNull(), -F.col("doc_popularity"), F.col("source_id"))
-    return (hits.groupBy(*FILM_KEY).agg(F.min(F.struct(rank.alias("r"), "source_id")).alias("b"))
-            .select(*FILM_KEY, F.col("b.source_id").alias("source_id"), F.lit(kind).alias("match_kind")))
-
-
 def lookup_with_fallback(films: DataFrame, docs: DataFrame) -> DataFrame:
     """Match each film to a document: title and year first; failing that (or
-    without a year) title only; no hit gives match_kind 'none'."""
+    without a year) title only; no hit gives match_kind 'none'.
+
+    Exact hits are a subset of the title hits, so one join on the title and one
+    min-aggregate per film give both rules: the ordering puts same-year hits
+    first, then higher popularity (unknown last), then the smaller source id.
+    """
     d = documents(docs).select("source_id", "doc_title", "doc_year", "doc_popularity")
-    dated = films.filter(F.col("release_year").isNotNull())
-    exact_hits = dated.join(d, (dated["movie_title"] == d["doc_title"]) & (dated["release_year"] == d["doc_year"]))
-    exact = _best(exact_hits, EXACT)
-    rest = join_nullsafe(films, exact.select(*FILM_KEY), FILM_KEY, "left_anti")
-    title_hits = rest.join(d, rest["movie_title"] == d["doc_title"])
-    title_only = _best(title_hits, TITLE_ONLY)
-    found = exact.unionByName(title_only)
-    none = join_nullsafe(films, found.select(*FILM_KEY), FILM_KEY, "left_anti") \
-        .select(*FILM_KEY, F.lit(None).cast("bigint").alias("source_id"), F.lit(NONE).alias("match_kind"))
-    return found.unionByName(none)
+    hits = films.join(d, films["movie_title"] == d["doc_title"], "left")
+    same_year = F.coalesce(F.col("release_year") == F.col("doc_year"), F.lit(False))
+    rank = F.struct((~same_year).alias("fallback"), F.col("doc_popularity").isNull().alias("no_pop"),
+                    (-F.col("doc_popularity")).alias("neg_pop"), F.col("source_id").alias("source_id"))
+    best = hits.groupBy(*FILM_KEY).agg(
+        F.min(F.when(F.col("source_id").isNotNull(), rank)).alias("b"))
+    kind = (F.when(F.col("b").isNull(), F.lit(NONE))
+            .when(~F.col("b.fallback"), F.lit(EXACT)).otherwise(F.lit(TITLE_ONLY)))
+    return best.select(*FILM_KEY, F.col("b.source_id").alias("source_id"), kind.alias("match_kind"))
 
 
 def matched_cache_rows(matches: DataFrame, docs: DataFrame) -> DataFrame:
