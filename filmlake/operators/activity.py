@@ -98,7 +98,7 @@ def decade_stats(facts: DataFrame, by: list[str] | None = None) -> DataFrame:
     return (facts.filter(F.col("release_year").isNotNull())
             .groupBy(*by, decade("release_year").alias("decade"))
             .agg(F.sum("n").alias("n"),
-                 (F.sum(F.col("user_avg_rating") * F.col("n")) / F.sum(rated_n)).alias("mean_rating"))
+                 F.try_divide(F.sum(F.col("user_avg_rating") * F.col("n")), F.sum(rated_n)).alias("mean_rating"))
             .select(*by, "decade", decade_label("decade").alias("decade_label"), "n", "mean_rating"))
 
 
@@ -148,7 +148,7 @@ def mean_runtime(facts: DataFrame, by: list[str] | None = None) -> DataFrame:
     by = list(by if by is not None else ["user_id"])
     known_n = F.when(F.col("runtime_minutes").isNotNull(), F.col("n"))
     return facts.groupBy(*by).agg(
-        (F.sum(F.col("runtime_minutes") * F.col("n")) / F.sum(known_n)).alias("mean_runtime"))
+        F.try_divide(F.sum(F.col("runtime_minutes") * F.col("n")), F.sum(known_n)).alias("mean_runtime"))
 
 
 def user_vs_community(watched_rows: DataFrame) -> DataFrame:
@@ -165,14 +165,19 @@ def popularity_vs_rating(watched_rows: DataFrame) -> DataFrame:
 
 def rating_correlation(points: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Pearson correlation of community vote and own rating; null for fewer than
-    two points or a constant side."""
+    two points or a constant side.
+
+    Computed as covariance over the product of standard deviations with a
+    division that yields null instead of failing on a constant side.
+    """
     by = list(by if by is not None else ["user_id"])
     x, y = F.col("vote_average"), F.col("user_rating_scaled")
     return (points.groupBy(*by)
-            .agg(F.count(F.lit(1)).alias("n_points"), F.corr(x, y).alias("c"),
+            .agg(F.count(F.lit(1)).alias("n_points"), F.covar_pop(x, y).alias("cxy"),
                  F.var_pop(x).alias("vx"), F.var_pop(y).alias("vy"))
             .select(*by, "n_points",
-                    F.when((F.col("n_points") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0), F.col("c"))
+                    F.when((F.col("n_points") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0),
+                           F.try_divide(F.col("cxy"), F.sqrt(F.col("vx")) * F.sqrt(F.col("vy"))))
                     .alias("corr")))
 
 

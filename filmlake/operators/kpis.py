@@ -68,7 +68,7 @@ def kpi_niche_score(facts: DataFrame, users: DataFrame | None = None,
     by = list(by if by is not None else ["user_id"])
     known_n = F.when(F.col("popularity").isNotNull(), F.col("n"))
     m = _agg(facts, by, F.sum("n").alias("_rows"),
-             (F.sum(F.col("popularity") * F.col("n")) / F.sum(known_n)).alias("_p"))
+             F.try_divide(F.sum(F.col("popularity") * F.col("n")), F.sum(known_n)).alias("_p"))
     p, rows = F.col("_p"), F.coalesce("_rows", F.lit(0))
     score = (F.when(rows == 0, F.lit(0.0))
              .when(p.isNull() | (p <= 0), F.lit(100.0))

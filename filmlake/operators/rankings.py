@@ -54,7 +54,7 @@ def top_people(people: DataFrame, films: DataFrame, ratings: DataFrame, k: int)
         .filter(F.col("name").isNotNull())
     per_person = credits.groupBy("user_id", "name").agg(
         F.sum(F.coalesce("r_rows", F.lit(1))).alias("n"),
-        (F.sum("r_sum") / F.sum("r_known")).alias("mean_rating"))
+        F.try_divide(F.sum("r_sum"), F.sum("r_known")).alias("mean_rating"))
     return top_k(per_person, k, [F.col("n").desc(), F.col("name").asc()]) \
         .select("user_id", "rank", "name", "n", "mean_rating")
 
