@@ -29,14 +29,15 @@ def _text(*names: str) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
-# Header names of each export CSV file; every column is read as text.
+# Header names of each export CSV file (columns are matched by position and
+# every column is read as text).
 CSV_SCHEMAS = {
-    WATCHED_CSV: _text("Date", "Name", "Year", "Letterboxd URI"),
-    RATINGS_CSV: _text("Date", "Name", "Year", "Rating", "Letterboxd URI"),
+    WATCHED_CSV: _text("Date", "Name", "Year", "URI"),
+    RATINGS_CSV: _text("Date", "Name", "Year", "Rating", "URI"),
     DIARY_CSV: _text("Date", "Name", "Year", "Rating", "Rewatch", "Tags",
-                     "Watched Date", "Review", "Spoiler", "Letterboxd URI"),
-    WATCHLIST_CSV: _text("Date", "Name", "Year", "Letterboxd URI"),
-    LIKES_CSV: _text("Date", "Name", "Year", "Letterboxd URI"),
+                     "Watched Date", "Review", "Spoiler", "URI"),
+    WATCHLIST_CSV: _text("Date", "Name", "Year", "URI"),
+    LIKES_CSV: _text("Date", "Name", "Year", "URI"),
 }
 
 # CSV header -> log table column.
@@ -44,7 +45,7 @@ CSV_TO_LOG = {
     "Date": "entry_date", "Name": "film_name", "Year": "film_year",
     "Rating": "rating", "Rewatch": "rewatch", "Tags": "tags",
     "Watched Date": "watched_date", "Review": "review", "Spoiler": "spoiler",
-    "Letterboxd URI": "film_uri",
+    "URI": "film_uri",
 }
 
 COMMON_LOG_COLUMNS = ["user_id", "export_id", "entry_date", "film_name", "film_year"]
