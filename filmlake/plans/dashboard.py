@@ -217,3 +217,24 @@ def dashboard_year(spark: SparkSession, root: str, user_id: int | None = None,
         part = df.select(F.lit(name).alias("panel"), F.to_json(F.struct(*df.columns)).alias("row"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def kpi_by_user_year(spark: SparkSession, root: str) -> DataFrame:
+    """The six key figures per user and calendar year, each log counted in the
+    year of its own date (watch, like, rating, diary entry); undated rows drop.
+
+    One grouped pass per log with (user_id, year) keys instead of one request
+    per user and year.
+    """
+    d = FilmData(spark, root)
+    by = ["user_id", "year"]
+
+    def dated(df: DataFrame, col: str) -> DataFrame:
+        return df.withColumn("year", F.year(col)).filter(F.col("year").isNotNull())
+
+    watched, likes = dated(d.stg_watched, "watch_date"), dated(d.stg_likes, "like_date")
+    ratings, diary = dated(d.stg_ratings, "rating_date"), dated(d.stg_diary, "diary_date")
+    grid = watched.select(*by).unionByName(likes.select(*by)).unionByName(ratings.select(*by)) \
+        .unionByName(diary.select(*by)).distinct()
+    facts = activity.watched_film_facts(watched, d.catalog, by=by)
+    return kpis.kpi_table(watched, likes, ratings, diary, facts, grid, by=by)

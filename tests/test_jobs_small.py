@@ -239,3 +239,21 @@ def test_validation_counts_rule_breaks(spark, small_dir, tmp_path):
     assert rep[("diary.csv", "bad_rewatch")] == (4, 1)
     q = spark.read.parquet(str(tmp_path / "q"))
     assert q.filter("rule = 'bad_date'").count() == 1
+
+
+def test_kpi_by_user_year_equals_year_filtered_figures(spark, small_dir):
+    from filmlake.operators import activity, kpis
+    from filmlake.operators.staging import year_filter
+    from filmlake.plans.context import FilmData
+    got = {(r.user_id, r.year): r for r in dashboard.kpi_by_user_year(spark, small_dir).collect()}
+    d = FilmData(spark, small_dir)
+    for year in (2023, 2024):
+        w = year_filter(d.stg_watched, "watch_date", year)
+        lk = year_filter(d.stg_likes, "like_date", year)
+        r = year_filter(d.stg_ratings, "rating_date", year)
+        di = year_filter(d.stg_diary, "diary_date", year)
+        brute = kpis.kpi_table(w, lk, r, di, activity.watched_film_facts(w, d.catalog), d.users).collect()
+        for row in brute:
+            if (row.user_id, year) in got:
+                assert tuple(got[(row.user_id, year)])[2:] == tuple(row)[1:]
+    assert (20, 2023) in got and (20, 2024) in got and (30, 2024) not in got
