@@ -68,51 +68,64 @@ def parse_year_values(spark: SparkSession, root: str) -> DataFrame:
     return raw.distinct().select("raw", parse_year("raw").alias("release_year"))
 
 
-# Validation rules per export file, each a predicate over the raw log columns.
-def _rules(file: str) -> dict:
-    rules = {
+# Validation rules, each a predicate over the raw log columns, and the files
+# each applies to.
+RULE_FILES = {
+    "bad_date": EXPORT_FILES, "bad_year": EXPORT_FILES, "null_title": EXPORT_FILES,
+    "bad_rating": ["ratings.csv", "diary.csv"], "bad_rewatch": ["diary.csv"],
+}
+
+
+def _rules() -> dict:
+    v = parse_number("rating")
+    return {
         "bad_date": is_bad_date("entry_date"),
         "bad_year": (F.col("film_year").isNotNull() & (F.col("film_year") != "")
                      & parse_year("film_year").isNull()),
         "null_title": F.col("film_name").isNull(),
+        "bad_rating": (F.col("rating").isNotNull() & (F.col("rating") != "")
+                       & (v.isNull() | (v < 0.5) | (v > 5))),
+        "bad_rewatch": F.col("rewatch").isNotNull() & ~F.col("rewatch").isin("Yes", ""),
     }
-    if file in ("ratings.csv", "diary.csv"):
-        v = parse_number("rating")
-        rules["bad_rating"] = (F.col("rating").isNotNull() & (F.col("rating") != "")
-                               & (v.isNull() | (v < 0.5) | (v > 5)))
-    if file == "diary.csv":
-        rules["bad_rewatch"] = F.col("rewatch").isNotNull() & ~F.col("rewatch").isin("Yes", "")
-    return rules
-
-
-def flag_rule_breaks(rows: DataFrame, file: str) -> DataFrame:
-    """Current rows with one boolean column per rule of the file."""
-    return rows.select("*", *[F.coalesce(c, F.lit(False)).alias(f"_rule_{r}") for r, c in _rules(file).items()])
 
 
-def validation_report(flagged: dict[str, DataFrame]) -> DataFrame:
-    """Per file and rule: current rows and rows breaking the rule."""
+def flag_rule_breaks(current: dict[str, DataFrame]) -> DataFrame:
+    """Current rows of every file in one table, with one boolean per rule
+    (false where the rule does not apply to the file)."""
     out = None
-    for file, df in flagged.items():
-        names = list(_rules(file))
-        agg = df.agg(F.count(F.lit(1)).alias("n_rows"),
-                     *[F.count_if(F.col(f"_rule_{r}")).alias(r) for r in names])
-        stack = ", ".join(f"'{r}', `{r}`" for r in names)
-        part = agg.selectExpr(f"'{file}' as file", "n_rows", f"stack({len(names)}, {stack}) as (rule, n_bad)")
-        out = part if out is None else out.unionByName(part)
-    return out.select("file", "rule", F.col("n_rows").cast("bigint"), F.col("n_bad").cast("bigint"))
-
-
-def quarantine_rows(flagged: dict[str, DataFrame]) -> DataFrame:
+    for file, rows in current.items():
+        cols = set(rows.columns)
+        base = rows.select(
+            F.lit(file).alias("file"), "user_id", "export_id", "entry_date", "film_name", "film_year", "film_uri",
+            (F.col("rating") if "rating" in cols else F.lit(None).cast("string")).alias("rating"),
+            (F.col("rewatch") if "rewatch" in cols else F.lit(None).cast("string")).alias("rewatch"))
+        out = base if out is None else out.unionByName(base)
+    flags = [F.coalesce(pred & F.col("file").isin(RULE_FILES[r]), F.lit(False)).alias(f"_rule_{r}")
+             for r, pred in _rules().items()]
+    return out.select("*", *flags)
+
+
+def validation_report(flagged: DataFrame) -> DataFrame:
+    """Per file and applicable rule: current rows and rows breaking the rule
+    (one grouped aggregate over all files)."""
+    names = list(RULE_FILES)
+    counts = flagged.groupBy("file").agg(F.count(F.lit(1)).alias("n_rows"),
+                                         *[F.count_if(F.col(f"_rule_{r}")).alias(r) for r in names])
+    grid = F.inline(F.array(*[F.struct(F.lit(f).alias("file"), F.lit(r).alias("rule"))
+                              for r in names for f in RULE_FILES[r]]))
+    pairs = flagged.sparkSession.range(1).select(grid)
+    value = F.coalesce(*[F.when(F.col("rule") == r, F.col(r)) for r in names])
+    return (pairs.join(counts, "file", "left")
+            .select("file", "rule", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+                    F.coalesce(value, F.lit(0)).cast("bigint").alias("n_bad")))
+
+
+def quarantine_rows(flagged: DataFrame) -> DataFrame:
     """Failing rows with their file and broken rule (one row per broken rule)."""
-    out = None
-    for file, df in flagged.items():
-        for r in _rules(file):
-            part = (df.filter(F.col(f"_rule_{r}"))
-                    .select(F.lit(file).alias("file"), F.lit(r).alias("rule"), "user_id", "export_id",
-                            "entry_date", "film_name", "film_year", F.col("film_uri")))
-            out = part if out is None else out.unionByName(part)
-    return out
+    broken = F.filter(F.array(*[F.when(F.col(f"_rule_{r}"), F.lit(r)) for r in RULE_FILES]),
+                      lambda x: x.isNotNull())
+    return (flagged.select("file", F.explode(broken).alias("rule"), "user_id", "export_id", "entry_date",
+                           "film_name", "film_year", "rating", "rewatch", "film_uri"))
 
 
 def validate_logs(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
@@ -121,7 +134,7 @@ def validate_logs(spark: SparkSession, root: str, quarantine_path: str | None =
     under the checkpoint root.  Bad values never fail the job; staging keeps
     every row with the bad value turned into null."""
     d = FilmData(spark, root)
-    flagged = {f: flag_rule_breaks(d.current(f), f) for f in EXPORT_FILES}
+    flagged = flag_rule_breaks({f: d.current(f) for f in EXPORT_FILES})
     target = quarantine_path or work_dir(spark, "quarantine")
     quarantine_rows(flagged).write.mode("overwrite").partitionBy("file", "rule").parquet(target)
     return validation_report(flagged)
