@@ -126,20 +126,28 @@ def disclosing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
             .select("doc_id", F.xxhash64(mention["kind"], F.lower(mention["value"])).alias("entity"),
                     F.filter(F.array_distinct(_terms(around)), long_enough).alias("terms")))
     per_entity = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("entity_docs"))
-    pairs = (near.select("doc_id", "entity", F.xxhash64("terms").alias("wording"), F.explode("terms").alias("term"))
-             .groupBy("entity", "term")
+    total = found.agg(F.count("*").alias("n_docs"))
+    near_terms = near.select("doc_id", "entity", F.xxhash64("terms").alias("wording"), F.explode("terms").alias("term"))
+    pairs = (near_terms.groupBy("entity", "term")
              .agg(F.count_distinct("doc_id").alias("pair_docs"), F.count_distinct("wording").alias("wordings"))
-             .filter(F.col("wordings") >= MIN_CONTEXTS))
+             .filter(F.col("wordings") >= MIN_CONTEXTS)
+             .join(per_entity, "entity").join(F.broadcast(total)))
+
+    def disclosure(term_docs: str) -> Column:
+        information = -F.log(F.col("entity_docs") / F.col("n_docs"))
+        given = F.log(F.least(F.col("pair_docs") / F.col(term_docs), F.lit(1.0)))
+        return F.when(information > math.log(2), 1 + given / information).otherwise(0.0)
+
+    # A term is in at least as many documents as stand near any identifier: where
+    # that alone puts it below the threshold, the corpus need not be counted.
+    near_docs = near_terms.groupBy("term").agg(F.count_distinct("doc_id").alias("near_docs"))
+    pairs = pairs.join(near_docs, "term").filter(disclosure("near_docs") >= DISCLOSED)
     slot = F.pmod(F.xxhash64("term"), F.lit(TERM_SLOTS)).cast("int").alias("slot")
     slots = F.broadcast(pairs.select(slot).distinct())
     term_docs = (texts(documents).select("doc_id", F.explode(_terms(F.col("text"))).alias("term"))
                  .filter(long_enough(F.col("term"))).select("doc_id", "term", slot).join(slots, "slot", "left_semi")
                  .groupBy("term").agg(F.count_distinct("doc_id").alias("term_docs")))
-    total = found.agg(F.count("*").alias("n_docs"))
-    information = -F.log(F.col("entity_docs") / F.col("n_docs"))
-    given = F.log(F.least(F.col("pair_docs") / F.col("term_docs"), F.lit(1.0)))
-    return (pairs.join(per_entity, "entity").join(term_docs, "term").join(F.broadcast(total))
-            .withColumn("disclosure", F.when(information > math.log(2), 1 + given / information).otherwise(0.0))
+    return (pairs.join(term_docs, "term").withColumn("disclosure", disclosure("term_docs"))
             .filter(F.col("disclosure") >= DISCLOSED).select("entity", "term", "disclosure"))
 
 
