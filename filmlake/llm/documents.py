@@ -7,11 +7,17 @@ names cannot clash with an operator's own.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import shutil
+import tempfile
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import filmlake
+
 # White space that separates words: blank and the control characters tab to return.
 SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
@@ -38,6 +44,26 @@ def indexes(n: Column) -> Column:
     return F.when(n > 0, F.sequence(F.lit(0), n.cast("int") - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so tasks can import it."""
+    sc = spark.sparkContext
+    if _shared.get("application") != sc.applicationId:
+        root = Path(filmlake.__file__).parent
+        archive = shutil.make_archive(f"{tempfile.mkdtemp()}/filmlake", "zip", root.parent, root.name)
+        sc.addPyFile(archive)
+        _shared["application"] = sc.applicationId
+
+
+_shared: dict[str, str] = {}
+
+
+def map_batches(frame: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+                schema: str) -> DataFrame:
+    """`mapInPandas` with this package at hand in the tasks."""
+    share_package(frame.sparkSession)
+    return frame.mapInPandas(function, schema)
+
+
 SCAN_BLOCK = 256
 
 

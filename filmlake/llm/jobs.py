@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlake.llm import privacy, quality_rules
+from filmlake.llm import packing, privacy, quality_model, quality_rules, token_files, toxicity
+from filmlake.llm.token_ids import tokenizer_path
+from filmlake.session import work_dir
 from filmlake.sources.tables import read_table
 
 
@@ -20,3 +22,25 @@ def judge_by_rules(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Find identifiers, and the terms that give them away, in every document."""
     return privacy.span_digest(privacy.find_personal_data(read_table(spark, folder, "documents")))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for quality with a model learned from `labels`."""
+    return quality_model.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def toxic_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity with a model learned from `labels`."""
+    return toxicity.score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack every document into training sequences of 2048 ids."""
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def token_files_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every document's token ids in binary shards and read them back."""
+    target = work_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), target)
+    return token_files.read_index(spark, target)
