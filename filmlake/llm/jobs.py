@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlake.llm import packing, privacy, quality_model, quality_rules, token_files, toxicity
+from filmlake.llm import near_duplicates, packing, privacy, quality_model, quality_rules, token_files, toxicity
+from filmlake.llm.near_duplicates import Similarity
 from filmlake.llm.token_ids import tokenizer_path
 from filmlake.session import work_dir
 from filmlake.sources.tables import read_table
@@ -44,3 +45,8 @@ def token_files_index(spark: SparkSession, folder: str) -> DataFrame:
     target = work_dir(spark, "token-files")
     token_files.write_token_files(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), target)
     return token_files.read_index(spark, target)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share at least 85 % of their three-word shingles."""
+    return near_duplicates.find_groups(read_table(spark, folder, "documents"), Similarity(shingle_words=3, percent=85))
