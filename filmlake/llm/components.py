@@ -28,13 +28,13 @@ def components(links: DataFrame) -> DataFrame:
             break
         edges.groupBy("a").agg(F.least("a", F.min("b")).alias("to")).write.parquet(f"{root}/moves-{n}")
         moves.append(spark.read.parquet(f"{root}/moves-{n}"))
-        a, b = moves[-1], moves[-1].withColumnsRenamed({"a": "b", "to": "to_b"})
+        a, b = moves[-1], moves[-1].select(F.col("a").alias("b"), F.col("to").alias("to_b"))
         (edges.join(a, "a").join(b, "b").filter(F.col("to") != F.col("to_b"))
          .select(F.col("to").alias("a"), F.col("to_b").alias("b")).distinct().write.parquet(f"{root}/links-{n + 1}"))
     if not moves:
         return both.select(F.col("a").alias("node"), F.col("b").alias("component"))
     result = moves[-1]
     for earlier in reversed(moves[:-1]):
-        onward = result.withColumnsRenamed({"a": "to", "to": "end"})
+        onward = result.select(F.col("a").alias("to"), F.col("to").alias("end"))
         result = earlier.join(onward, "to", "left").select("a", F.coalesce("end", "to").alias("to"))
-    return result.withColumnsRenamed({"a": "node", "to": "component"})
+    return result.select(F.col("a").alias("node"), F.col("to").alias("component"))

@@ -2,7 +2,7 @@
 
 Byte-pair merges never cross the start of a white-space run, so a text may be
 cut there and each part encoded on its own.  Parts repeat, so their ids are kept
-between texts and tasks in a cache of at most `CACHED_PARTS` entries.  Texts in
+between texts and tasks in caches of at most about `CACHED_PARTS` entries.  Texts in
 which a cut could change the result, and tokenizer files of any other kind, are
 encoded whole.
 """
@@ -59,16 +59,21 @@ class Encoder:
         yield from self._block(block)
 
     def _block(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self.parts) + len(self.base) > CACHED_PARTS:
-            self.parts.clear()
-            self.base.clear()
+        for cache in (self.parts, self.base):
+            if len(cache) > CACHED_PARTS:
+                cache.clear()
         split = [self._split(t) for t in texts]
-        missing = set().union(*(p for p in split if p is not None)) - self.parts.keys()
-        if missing:
+        found = [None if parts is None else list(map(self.parts.get, parts)) for parts in split]
+        gaps = [[i for i, ids in enumerate(f) if ids is None] if f and None in f else () for f in found]
+        if missing := {parts[i] for parts, gap in zip(split, gaps, strict=True) for i in gap}:
             self._learn(list(missing))
-        find = self.parts.__getitem__
-        for text, parts in zip(texts, split, strict=True):
-            yield self._whole([text])[0] if parts is None else b"".join(map(find, parts))
+        for text, parts, ids, gap in zip(texts, split, found, gaps, strict=True):
+            if ids is None:
+                yield self._whole([text])[0]
+                continue
+            for i in gap:
+                ids[i] = self.parts[parts[i]]
+            yield b"".join(ids)
 
     def _split(self, text: str) -> list[str] | None:
         if self.drops_space:
