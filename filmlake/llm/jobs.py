@@ -8,7 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlake.llm import near_duplicates, packing, privacy, quality_model, quality_rules, token_files, toxicity
+from filmlake.llm import (
+    contamination,
+    near_duplicates,
+    packing,
+    privacy,
+    quality_model,
+    quality_rules,
+    token_files,
+    toxicity,
+)
 from filmlake.llm.near_duplicates import Similarity
 from filmlake.llm.token_ids import tokenizer_path
 from filmlake.session import work_dir
@@ -50,3 +59,8 @@ def token_files_index(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share at least 85 % of their three-word shingles."""
     return near_duplicates.find_groups(read_table(spark, folder, "documents"), Similarity(shingle_words=3, percent=85))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find items of `benchmark`, also slightly edited ones, in every document."""
+    return contamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
