@@ -15,6 +15,7 @@ from filmlake.llm import (
     privacy,
     quality_model,
     quality_rules,
+    secret_scan,
     token_files,
     toxicity,
 )
@@ -64,3 +65,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Find items of `benchmark`, also slightly edited ones, in every document."""
     return contamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Find credentials in every document."""
+    return secret_scan.find_secrets(read_table(spark, folder, "documents"))

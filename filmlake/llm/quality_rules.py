@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.llm.documents import NOT_SPACE, bind, indexes, texts, words_of
+from filmlake.session import work_dir
 
 WINDOW = 5
 MIN_WORDS = 10
@@ -113,6 +114,17 @@ def rule_ledger(documents: DataFrame) -> DataFrame:
     return measure(documents).withColumn("failures", bits.cast("long"))
 
 
+def stored_ledger(documents: DataFrame) -> DataFrame:
+    """The ledger written to the shared work folder, for filters and several policies.
+
+    A filter on a ledger that is not stored would be moved below its measurements
+    and repeat them.
+    """
+    path = work_dir(documents.sparkSession, "rule-ledger")
+    rule_ledger(documents).write.parquet(path)
+    return documents.sparkSession.read.parquet(path)
+
+
 def passes(policy: Policy) -> Column:
     """Whether a ledger row fails none of the policy's rules."""
     return F.col("failures").bitwiseAND(F.lit(policy.mask)) == 0
