@@ -78,6 +78,12 @@ def weekday_monday0(d: Column | str) -> Column:
 
 
 def is_json_object(c: Column | str) -> Column:
-    """True when the text parses as one JSON object (nothing after it)."""
-    t = F.trim(_col(c))
-    return F.coalesce(F.json_object_keys(t).isNotNull() & t.endswith("}"), F.lit(False))
+    """True when the text parses as one JSON object with nothing but white space around it.
+
+    The parser stops after the first value.  Read as the only element of an array
+    and as the value of a field, the text must still be one value.
+    """
+    t = _col(c)
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    enclosed = F.json_object_keys(F.concat(F.lit('{"k":'), t, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_object_keys(t).isNotNull() & alone & enclosed, F.lit(False))

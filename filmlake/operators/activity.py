@@ -167,16 +167,17 @@ def rating_correlation(points: DataFrame, by: list[str] | None = None) -> DataFr
     """Pearson correlation of community vote and own rating; null for fewer than
     two points or a constant side.
 
-    Computed as covariance over the product of standard deviations with a
-    division that yields null instead of failing on a constant side.
+    A side is constant when its least and greatest value are equal; its computed
+    variance may differ from zero by rounding.
     """
     by = list(by if by is not None else ["user_id"])
     x, y = F.col("vote_average"), F.col("user_rating_scaled")
     return (points.groupBy(*by)
             .agg(F.count(F.lit(1)).alias("n_points"), F.covar_pop(x, y).alias("cxy"),
-                 F.var_pop(x).alias("vx"), F.var_pop(y).alias("vy"))
+                 F.var_pop(x).alias("vx"), F.var_pop(y).alias("vy"),
+                 ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varies"))
             .select(*by, "n_points",
-                    F.when((F.col("n_points") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0),
+                    F.when(F.col("varies"),
                            F.try_divide(F.col("cxy"), F.sqrt(F.col("vx")) * F.sqrt(F.col("vy"))))
                     .alias("corr")))
 

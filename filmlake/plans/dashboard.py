@@ -185,20 +185,21 @@ def dashboard_panels(spark: SparkSession, root: str, user_id: int | None = None,
     wm = activity.watched_movies(watched, d.catalog, d.film_rating_agg)
     stats = rating_stats_year(sel(d.rating_stats_by_user), year)
     return {
-        "kpis": kpis.kpi_table(watched, likes, ratings, diary, facts, users),
+        "kpi_by_user": kpis.kpi_table(watched, likes, ratings, diary, facts, users),
         "weekly_activity": activity.weekly_activity(watched),
         "weekday_activity": activity.weekday_activity(watched),
         "decade_stats": activity.decade_stats(facts),
         "release_year_counts": activity.release_year_counts(facts),
         "user_vs_community": activity.user_vs_community(wm),
+        "popularity_vs_rating": activity.popularity_vs_rating(wm),
         "runtime_histogram": activity.runtime_histogram(facts),
         "mean_runtime": activity.mean_runtime(facts),
         "top_genres": rankings.top_counts(activity.genre_counts(watched, d.catalog), "genre_name", 10),
         "top_languages": rankings.top_counts(activity.language_counts(facts), "original_language", 10),
         "top_origins": rankings.top_counts(activity.origin_counts(facts), "country_code", 10),
         "country_counts": activity.country_counts(watched, d.catalog),
-        "top_directors": rankings.top_people(d.mart_movie_crew, _films(d), d.stg_ratings, 25),
-        "top_cast": rankings.top_people(d.mart_movie_cast, _films(d), d.stg_ratings, 50),
+        "top_directors": rankings.top_people(d.mart_movie_crew, sel(_films(d)), sel(d.stg_ratings), 25),
+        "top_cast": rankings.top_people(d.mart_movie_cast, sel(_films(d)), sel(d.stg_ratings), 50),
         "top_above_mean": rankings.top_vs_mean(stats, above=True),
         "top_below_mean": rankings.top_vs_mean(stats, above=False),
         "weekly_rating": activity.weekly_rating(ratings),
@@ -208,13 +209,14 @@ def dashboard_panels(spark: SparkSession, root: str, user_id: int | None = None,
 
 def dashboard_year(spark: SparkSession, root: str, user_id: int | None = None,
                    year: int | None = None) -> DataFrame:
-    """All panels of one request as one table: panel name and each row as JSON.
+    """All panels of one request as one table: user, panel name and the row's other columns as JSON.
 
     Without a user the request covers every user; without a year, all years.
     """
     out = None
     for name, df in dashboard_panels(spark, root, user_id, year).items():
-        part = df.select(F.lit(name).alias("panel"), F.to_json(F.struct(*df.columns)).alias("row"))
+        values = F.to_json(F.struct(*[c for c in df.columns if c != "user_id"]))
+        part = df.select("user_id", F.lit(name).alias("panel"), values.alias("value"))
         out = part if out is None else out.unionByName(part)
     return out
 
