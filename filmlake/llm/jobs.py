@@ -15,6 +15,7 @@ from filmlake.llm import (
     privacy,
     quality_model,
     quality_rules,
+    repeats,
     secret_scan,
     token_files,
     toxicity,
@@ -70,3 +71,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Find credentials in every document."""
     return secret_scan.find_secrets(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from every document the passages that an earlier one already holds."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents")).drop("kept")

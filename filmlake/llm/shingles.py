@@ -41,6 +41,14 @@ def words(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split()
 
 
+def polynomial_hashes(data: bytes, starts: np.ndarray, width: int) -> np.ndarray:
+    """64-bit hashes of the `width` bytes from each start, equal for equal strings."""
+    values = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values * _power(_BASE, len(data)), out=sums[1:])
+    return mix((sums[starts + width] - sums[starts]) * _power(_INVERSE, len(data) + 1)[starts])
+
+
 def word_hashes(text: str) -> np.ndarray:
     """One 64-bit hash per word, equal for equal words wherever they stand."""
     data = np.frombuffer(text.encode("utf-8", "replace").lower(), np.uint8)
