@@ -13,7 +13,7 @@ a depth of 50 bytes, with a difference cover to keep the sort small:
    compared; all but those of the smallest document are removed.
 
 Names travel in blocks, one per slice of texts and range of names, so a shuffled
-name costs three bytes in step 2 and eight in step 3.  Ranges grow in number with
+name costs four bytes in step 2 and eight in step 3.  Ranges grow in number with
 the input; a passage that many documents share adds one name per document.
 Exact copies of a whole text are found by its digest and skip step 3.
 
@@ -157,8 +157,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     copies = sizes.join(firsts, "sha").filter("doc_id > first_id and n_bytes >= 50").select("doc_id").distinct()
 
     known = every.filter("doc_id is not null")
-    (_name(known, lambda data, _: _sample_names(data), n_spans, 3).groupBy("span")
-     .applyInPandas(_comparer(3, False), MARKED).write.parquet(f"{root}/samples"))
+    (_name(known, lambda data, _: _sample_names(data), n_spans, 4).groupBy("span")
+     .applyInPandas(_comparer(4, False), MARKED).write.parquet(f"{root}/samples"))
     found = (spark.read.parquet(f"{root}/samples").join(copies, "doc_id", "left_anti")
              .groupBy("doc_id").agg(F.collect_list(F.struct("span", "marks")).alias("found")))
     known.join(found, "doc_id").write.parquet(f"{root}/shared")
