@@ -142,7 +142,8 @@ def train(model: NgramModel, documents: DataFrame, labels: DataFrame) -> np.ndar
         data = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "label": []}), *batches]).sort_values(["doc_id", "text"])
         yield pd.DataFrame({"weights": [fit(model, data["text"].tolist(), data["label"].tolist()).tobytes()]})
 
-    return np.frombuffer(map_batches(rows.repartition(1), fit_all, "weights binary").first()["weights"], np.float32)
+    fitted = map_batches(rows.repartition(1), fit_all, "weights binary").first()
+    return np.frombuffer(fitted["weights"], np.float32) if fitted else fit(model, [], [])
 
 
 def score(model: NgramModel, weights: np.ndarray, documents: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def train_dictionary(documents: DataFrame, vocabulary: str, sample: int = DICTIO
         yield pd.DataFrame({"content": [content]})
 
     rows = texts(documents).join(F.broadcast(chosen), "doc_id", "left_semi").repartition(1)
-    return bytes(map_batches(rows, train, "content binary").first()["content"])
+    trained = map_batches(rows, train, "content binary").first()
+    return bytes(trained["content"]) if trained else b""
 
 
 def write_token_files(documents: DataFrame, vocabulary: str, folder: str, end_id: int = END_ID) -> None:
