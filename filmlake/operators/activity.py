@@ -8,7 +8,7 @@ per user in the join instead of one per watch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import decade, decade_label, week_start, weekday_monday0
@@ -60,6 +60,36 @@ def watched_countries(watched: DataFrame, catalog: DataFrame) -> DataFrame:
     return join_nullsafe(watched.select("user_id", "watch_date", *FILM_KEY), movie_countries(catalog), FILM_KEY)
 
 
+def watch_streaks(watched: DataFrame) -> DataFrame:
+    """Per user, the longest run of consecutive days with a watch (the earliest of equal ones)."""
+    days = watched.filter(F.col("watch_date").isNotNull()).select("user_id", "watch_date").distinct()
+    # Within a run, date and row number grow together.
+    nth = F.row_number().over(Window.partitionBy("user_id").orderBy("watch_date"))
+    runs = days.withColumn("run", F.date_sub("watch_date", nth)).groupBy("user_id", "run").agg(
+        F.count(F.lit(1)).cast("int").alias("streak_days"), F.min("watch_date").alias("start_date"),
+        F.max("watch_date").alias("end_date"))
+    longest = F.struct("streak_days", -F.unix_date("start_date"))
+    return runs.groupBy("user_id").agg(
+        F.max_by(F.struct("streak_days", "start_date", "end_date"), longest).alias("s")).select("user_id", "s.*")
+
+
+def rewatch_films(watched: DataFrame) -> DataFrame:
+    """Per user, the films watched on more than one date, with the first and the last."""
+    return (watched.filter(F.col("movie_title").isNotNull() & F.col("watch_date").isNotNull())
+            .groupBy("user_id", *FILM_KEY, "watch_date").agg(F.lit(1).alias("day"))
+            .groupBy("user_id", *FILM_KEY)
+            .agg(F.count("day").alias("n_watches"), F.min("watch_date").alias("first_watch_date"),
+                 F.max("watch_date").alias("last_watch_date"))
+            .filter("n_watches > 1"))
+
+
+def decade_genre_counts(watched: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Watches per user, release decade and genre."""
+    films = join_nullsafe(watch_counts(watched), movie_genres(catalog), FILM_KEY)
+    return (films.filter(F.col("genre_name").isNotNull() & F.col("release_year").isNotNull())
+            .groupBy("user_id", decade("release_year").alias("decade"), "genre_name").agg(F.sum("n").alias("n")))
+
+
 def weekly_activity(watched: DataFrame, by: list[str] | None = None) -> DataFrame:
     by = list(by if by is not None else ["user_id"])
     return (watched.filter(F.col("watch_date").isNotNull())

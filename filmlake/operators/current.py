@@ -32,17 +32,16 @@ def current_rows(log: DataFrame, latest: DataFrame, file: str) -> DataFrame:
     return log.join(keep, ["user_id", "export_id"], "left_semi")
 
 
-def current_log_counts(exports: DataFrame, logs: dict[str, DataFrame]) -> DataFrame:
+def current_log_counts(exports: DataFrame, current_logs: dict[str, DataFrame]) -> DataFrame:
     """Per user in `exports` and per export file: the latest export and the number
-    of current rows of that file (0 allowed)."""
+    of rows in that file's current log (0 allowed)."""
     latest = latest_exports(exports)
     files = F.array(*[F.lit(f) for f in EXPORT_FILES])
     grid = latest.select("user_id", F.col("export_id").alias("latest_export_id"),
                          "files", F.explode(files).alias("file"))
     counts = None
-    for file, log in logs.items():
-        c = (current_rows(log, latest, file).groupBy("user_id").count()
-             .withColumn("file", F.lit(file)))
+    for file, log in current_logs.items():
+        c = log.groupBy("user_id").count().withColumn("file", F.lit(file))
         counts = c if counts is None else counts.unionByName(c)
     return (grid.join(counts, ["user_id", "file"], "left")
             .select("user_id", "file", "latest_export_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.catalog import STG_CATALOG_COLUMNS
-from filmlake.operators.keys import join_equal
+from filmlake.operators.keys import join_equal, join_nullsafe
 from filmlake.schemas import FILM_KEY
 
 HIGHER, LOWER, AVERAGE = "Higher than average", "Lower than average", "Average"
@@ -34,10 +34,12 @@ def mart_movies(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def mart_watchlist(watchlist: DataFrame, catalog: DataFrame) -> DataFrame:
     """Watchlist rows with the film's vote, runtime, popularity, overview and images
-    (plain-equality left join; films already watched stay)."""
+    (plain-equality left join; films already watched stay).
+
+    A film on very many watchlists is split over several tasks."""
     cat = catalog.select(*FILM_KEY, "vote_average", "vote_count", "overview", "runtime_minutes",
                          "popularity", "poster_path", "backdrop_path")
-    return join_equal(watchlist.select("user_id", *FILM_KEY), cat, FILM_KEY, "left") \
+    return join_nullsafe(watchlist.select("user_id", *FILM_KEY), cat, FILM_KEY, "left", nulls_match=False) \
         .select("user_id", *FILM_KEY, "vote_average", "vote_count", "overview", "runtime_minutes",
                 "popularity", "poster_path", "backdrop_path")
 
@@ -63,10 +65,10 @@ def rating_stats_by_user(ratings: DataFrame) -> DataFrame:
     """Every rating row against its own user's mean rating.
 
     The per-user mean is an aggregate joined back on user_id (not a window over
-    each user's rows), so one very active user does not end up in one task.
+    each user's rows), so a very active user can be split over several tasks.
     """
     means = ratings.groupBy("user_id").agg(F.avg("rating_value").alias("avg_rating"))
-    return _compare(ratings.join(means, "user_id", "left"))
+    return _compare(join_nullsafe(ratings, means, ["user_id"], "left", nulls_match=False))
 
 
 def rating_stats_year(stats: DataFrame, year: int | None) -> DataFrame:

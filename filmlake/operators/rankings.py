@@ -38,9 +38,9 @@ def user_films(watched: DataFrame, ratings: DataFrame, watchlist: DataFrame) ->
     return watched.select(*cols).unionByName(ratings.select(*cols)).unionByName(watchlist.select(*cols)).distinct()
 
 
-def top_people(people: DataFrame, films: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
-    """People (crew or cast bridge rows) ranked per user by credits among the
-    user's films, each credit paired with the user's ratings of the film.
+def rated_people(people: DataFrame, films: DataFrame, ratings: DataFrame, keys: list[str]) -> DataFrame:
+    """Credits `n` and `mean_rating` per user and `keys` (columns of the bridge rows `people`)
+    among the user's films, each credit paired with the user's ratings of the film.
 
     Ratings are summarised per (user, film) first, so a film rated many times
     adds a count and a sum instead of repeating the credit rows: n = sum of
@@ -50,15 +50,31 @@ def top_people(people: DataFrame, films: DataFrame, ratings: DataFrame, k: int)
         F.count(F.lit(1)).alias("r_rows"), F.count("rating_value").alias("r_known"),
         F.sum("rating_value").alias("r_sum"))
     weighted = join_nullsafe(films, rsum, ["user_id", *FILM_KEY], "left")
-    credits = join_nullsafe(weighted, people.select(*FILM_KEY, "name"), FILM_KEY) \
-        .filter(F.col("name").isNotNull())
-    per_person = credits.groupBy("user_id", "name").agg(
+    credits = join_nullsafe(weighted, people.select(*FILM_KEY, *keys), FILM_KEY).filter(F.col("name").isNotNull())
+    return credits.groupBy("user_id", *keys).agg(
         F.sum(F.coalesce("r_rows", F.lit(1))).alias("n"),
         F.try_divide(F.sum("r_sum"), F.sum("r_known")).alias("mean_rating"))
-    return top_k(per_person, k, [F.col("n").desc(), F.col("name").asc()]) \
+
+
+def top_people(people: DataFrame, films: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
+    """People (crew or cast bridge rows) with the most credits among each user's films."""
+    return top_k(rated_people(people, films, ratings, ["name"]), k, [F.col("n").desc(), F.col("name").asc()]) \
         .select("user_id", "rank", "name", "n", "mean_rating")
 
 
+def people_by_rating(crew: DataFrame, cast: DataFrame, watched: DataFrame, ratings: DataFrame,
+                     directors: int = 25, actors: int = 50) -> DataFrame:
+    """Directors and actors of each user's watched films, best mean rating first; unrated people drop."""
+    roles = crew.select(*FILM_KEY, "name", F.lit("director").alias("role")).unionByName(
+        cast.select(*FILM_KEY, "name", F.lit("cast").alias("role")))
+    films = watched.select("user_id", *FILM_KEY).distinct()
+    rated = rated_people(roles, films, ratings, ["role", "name"]).filter(F.col("mean_rating").isNotNull())
+    order = [F.col("mean_rating").desc(), F.col("n").desc(), F.col("name").asc()]
+    return top_k(rated, max(directors, actors), order, ["user_id", "role"]) \
+        .filter(F.col("rank") <= F.when(F.col("role") == "director", directors).otherwise(actors)) \
+        .select("user_id", "role", "rank", "name", "n", "mean_rating")
+
+
 def top_vs_mean(stats: DataFrame, above: bool, k: int = 20) -> DataFrame:
     """Ratings furthest above (or below) the user's own mean."""
     label = HIGHER if above else LOWER

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlake.operators import catalog, marts
 from filmlake.plans.context import FilmData
+from filmlake.plans.staging import store_current_logs
 from filmlake.schemas import MART_NAMES, MART_SCHEMAS
 from filmlake.session import work_dir
 from filmlake.sources import marts as mart_store
@@ -15,7 +16,7 @@ STAGING_VIEWS = ["stg_watched", "stg_ratings", "stg_diary", "stg_likes", "stg_wa
 
 
 def stage(spark: SparkSession, root: str, staging_dir: str) -> FilmData:
-    """Register the staging views over current rows and store the parsed catalog.
+    """Store the current logs and the parsed catalog, and register the staging views over them.
 
     The metadata documents are parsed once here and written to `staging_dir`;
     every mart then reads the stored typed catalog instead of parsing again.
@@ -23,7 +24,7 @@ def stage(spark: SparkSession, root: str, staging_dir: str) -> FilmData:
     d = FilmData(spark, root)
     path = f"{staging_dir}/catalog"
     d.catalog.write.mode("overwrite").parquet(path)
-    staged = FilmData(spark, root, parsed_catalog=spark.read.parquet(path))
+    staged = FilmData(spark, root, spark.read.parquet(path), store_current_logs(spark, root, f"{staging_dir}/logs"))
     for view in STAGING_VIEWS:
         getattr(staged, view).createOrReplaceTempView(view)
     return staged

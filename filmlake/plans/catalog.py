@@ -10,6 +10,15 @@ from filmlake.functions.parsing import parse_date
 from filmlake.operators import catalog, marts, picker
 from filmlake.plans.context import FilmData
 from filmlake.schemas import FILM_KEY
+from filmlake.session import work_dir
+from filmlake.sources import marts as mart_store
+
+
+def _stored(spark: SparkSession, name: str, mart: DataFrame, out_dir: str | None) -> DataFrame:
+    """Write one mart (by default into a new folder under the checkpoint root) and read it back."""
+    out_dir = out_dir or work_dir(spark, "marts")
+    mart_store.write_marts(spark, {name: mart}, out_dir)
+    return mart_store.read_mart(spark, out_dir, name)
 
 
 def stg_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -39,17 +48,17 @@ def parse_date_lenient(spark: SparkSession, root: str) -> DataFrame:
     return raw.select("raw", parse_date("raw").alias("parsed_date"))
 
 
-def mart_movies(spark: SparkSession, root: str) -> DataFrame:
+def mart_movies(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     d = FilmData(spark, root)
-    return marts.mart_movies(d.catalog, d.stg_ratings)
+    return _stored(spark, "mart_movies", marts.mart_movies(d.catalog, d.stg_ratings), out_dir)
 
 
-def mart_watchlist(spark: SparkSession, root: str) -> DataFrame:
-    return FilmData(spark, root).mart_watchlist
+def mart_watchlist(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, "mart_watchlist", FilmData(spark, root).mart_watchlist, out_dir)
 
 
-def mart_rating_stats(spark: SparkSession, root: str) -> DataFrame:
-    return marts.mart_rating_stats(FilmData(spark, root).stg_ratings)
+def mart_rating_stats(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, "mart_rating_stats", marts.mart_rating_stats(FilmData(spark, root).stg_ratings), out_dir)
 
 
 def rating_stats_by_user(spark: SparkSession, root: str) -> DataFrame:
@@ -64,24 +73,24 @@ def film_rating_agg(spark: SparkSession, root: str) -> DataFrame:
     return FilmData(spark, root).film_rating_agg
 
 
-def mart_movie_genres(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.movie_genres(FilmData(spark, root).catalog)
+def mart_movie_genres(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, "mart_movie_genres", catalog.movie_genres(FilmData(spark, root).catalog), out_dir)
 
 
-def mart_movie_countries(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.movie_countries(FilmData(spark, root).catalog)
+def mart_movie_countries(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, "mart_movie_countries", catalog.movie_countries(FilmData(spark, root).catalog), out_dir)
 
 
-def mart_movie_origin(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.movie_origin(FilmData(spark, root).catalog)
+def mart_movie_origin(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, "mart_movie_origin", catalog.movie_origin(FilmData(spark, root).catalog), out_dir)
 
 
-def mart_movie_crew(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.movie_crew(FilmData(spark, root).catalog)
+def mart_movie_crew(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, "mart_movie_crew", catalog.movie_crew(FilmData(spark, root).catalog), out_dir)
 
 
-def mart_movie_cast(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.movie_cast(FilmData(spark, root).catalog)
+def mart_movie_cast(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, "mart_movie_cast", catalog.movie_cast(FilmData(spark, root).catalog), out_dir)
 
 
 def movie_languages(spark: SparkSession, root: str) -> DataFrame:

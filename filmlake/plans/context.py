@@ -16,13 +16,16 @@ class FilmData:
     """Lazily derived DataFrames over the tables stored in `root`.
 
     Each property is a lazy plan; nothing is computed until an action runs.
-    `catalog` may be replaced by a stored parsed catalog (see the build job).
+    `catalog` and the current rows per export file may be replaced by stored
+    tables (see the build job).
     """
 
-    def __init__(self, spark: SparkSession, root: str, parsed_catalog: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, parsed_catalog: DataFrame | None = None,
+                 current_logs: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
         self._catalog = parsed_catalog
+        self._current = current_logs or {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -44,6 +47,8 @@ class FilmData:
         return current.latest_exports(self.exports)
 
     def current(self, file: str) -> DataFrame:
+        if file in self._current:
+            return self._current[file]
         return current.current_rows(self.table(LOG_TABLES[file]), self.latest, file)
 
     @cached_property

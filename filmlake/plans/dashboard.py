@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.functions.parsing import decade_label
 from filmlake.operators import activity, kpis, rankings
 from filmlake.operators.marts import rating_stats_year
 from filmlake.operators.staging import year_filter
@@ -152,6 +153,27 @@ def top_cast(spark: SparkSession, root: str) -> DataFrame:
     return rankings.top_people(d.mart_movie_cast, _films(d), d.stg_ratings, 50)
 
 
+def people_by_rating(spark: SparkSession, root: str) -> DataFrame:
+    d = FilmData(spark, root)
+    return rankings.people_by_rating(d.mart_movie_crew, d.mart_movie_cast, d.stg_watched, d.stg_ratings)
+
+
+def top_genres_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and release decade, the ten genres watched most often."""
+    d = FilmData(spark, root)
+    top = rankings.top_counts(activity.decade_genre_counts(d.stg_watched, d.catalog), "genre_name", 10,
+                              ["user_id", "decade"])
+    return top.select("user_id", "decade", decade_label("decade").alias("decade_label"), "rank", "genre_name", "n")
+
+
+def watch_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return activity.watch_streaks(FilmData(spark, root).stg_watched)
+
+
+def rewatch_films(spark: SparkSession, root: str) -> DataFrame:
+    return activity.rewatch_films(FilmData(spark, root).stg_watched)
+
+
 def top_above_mean(spark: SparkSession, root: str) -> DataFrame:
     return rankings.top_vs_mean(FilmData(spark, root).rating_stats_by_user, above=True)
 

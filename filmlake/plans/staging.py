@@ -10,13 +10,24 @@ from filmlake.operators import current, staging
 from filmlake.plans.context import FilmData
 from filmlake.schemas import EXPORT_FILES, LOG_TABLES
 from filmlake.session import work_dir
+from filmlake.sources import marts as table_store
 
 
-def current_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Per user and export file: the latest export and its number of current rows."""
+def store_current_logs(spark: SparkSession, root: str, out_dir: str) -> dict[str, DataFrame]:
+    """Replace the current log tables in `out_dir` and return them by export file.
+
+    Each holds the rows of every user's latest export only, whatever the order in
+    which exports arrived, so a rerun or a replay of older exports changes nothing.
+    """
     d = FilmData(spark, root)
-    logs = {f: d.table(LOG_TABLES[f]) for f in EXPORT_FILES}
-    return current.current_log_counts(d.exports, logs)
+    table_store.write_marts(spark, {LOG_TABLES[f]: d.current(f) for f in EXPORT_FILES}, out_dir)
+    return {f: table_store.read_mart(spark, out_dir, LOG_TABLES[f]) for f in EXPORT_FILES}
+
+
+def current_logs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Store the current log tables; per user and export file, the latest export and its number of rows."""
+    logs = store_current_logs(spark, root, out_dir or work_dir(spark, "current-logs"))
+    return current.current_log_counts(FilmData(spark, root).exports, logs)
 
 
 def stg_watched(spark: SparkSession, root: str) -> DataFrame:

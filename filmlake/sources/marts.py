@@ -1,12 +1,12 @@
 """Mart storage with create-or-replace that readers see atomically.
 
-Each write of a mart goes to a new version folder `<dir>/<mart>/v-<id>`; only
-when the write has finished is an empty commit marker `<dir>/<mart>/_commits/<id>`
-created.  Readers load the version of the greatest committed id.  A run that
-stops half-way leaves an uncommitted folder nobody reads, and a rerun commits a
-complete new version, so there is never a partial or doubled mart.  Old
-versions stay in place for time travel; their retention is an operations
-choice outside the job.
+Each write puts its tables into new version folders `<dir>/<table>/v-<id>`; only
+when all of them are complete is one empty marker `<dir>/_commits/<id>` created.
+Readers load a table's greatest committed version.  A run that stops half-way
+leaves uncommitted folders nobody reads, and a rerun commits complete new
+versions, so there is never a partial or doubled table, nor a set of tables from
+two runs.  Old versions stay in place for time travel; their retention is an
+operations choice outside the job.
 """
 
 from __future__ import annotations
@@ -29,40 +29,33 @@ def new_version_id() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def committed_version(spark: SparkSession, mart_dir: str) -> str | None:
-    """Greatest committed version id of one mart folder, or None."""
-    fs, p = _fs(spark, f"{mart_dir}/_commits")
-    if not fs.exists(p):
-        return None
-    names = [s.getPath().getName() for s in fs.listStatus(p)]
-    names = [n for n in names if not n.startswith(".")]
-    return max(names) if names else None
-
-
-def write_mart(spark: SparkSession, df: DataFrame, out_dir: str, name: str,
-               version: str | None = None) -> str:
-    """Write one mart as a new version and commit it; returns the version id."""
-    version = version or new_version_id()
-    mart_dir = f"{out_dir}/{name}"
-    df.write.mode("overwrite").parquet(f"{mart_dir}/v-{version}")
-    fs, marker = _fs(spark, f"{mart_dir}/_commits/{version}")
-    fs.create(marker, True).close()
-    return version
+def _names(spark: SparkSession, path: str) -> set[str]:
+    fs, p = _fs(spark, path)
+    return {s.getPath().getName() for s in fs.listStatus(p)} if fs.exists(p) else set()
+
+
+def committed_version(spark: SparkSession, out_dir: str, name: str) -> str | None:
+    """Greatest committed version id of one table, or None."""
+    written = {n.removeprefix("v-") for n in _names(spark, f"{out_dir}/{name}")}
+    return max(written & _names(spark, f"{out_dir}/_commits"), default=None)
 
 
 def write_marts(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> str:
-    """Create-or-replace every given mart under `out_dir`; one version id for all."""
+    """Create-or-replace every given table under `out_dir` at once; returns the version id."""
     version = new_version_id()
     for name, df in tables.items():
-        write_mart(spark, df, out_dir, name, version)
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}/v-{version}")
+    fs, marker = _fs(spark, f"{out_dir}/_commits/{version}")
+    fs.create(marker, True).close()
     return version
 
 
 def read_mart(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
-    version = committed_version(spark, f"{out_dir}/{name}")
+    version = committed_version(spark, out_dir, name)
     if version is None:
         return None
-    return spark.read.schema(MART_SCHEMAS[name]).parquet(f"{out_dir}/{name}/v-{version}")
+    reader = spark.read.schema(MART_SCHEMAS[name]) if name in MART_SCHEMAS else spark.read
+    return reader.parquet(f"{out_dir}/{name}/v-{version}")
 
 
 def load_marts(spark: SparkSession, out_dir: str, names: list[str] | None = None) -> dict[str, tuple[DataFrame, bool]]:

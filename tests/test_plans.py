@@ -3,7 +3,8 @@
 import os
 
 from filmlake.operators import staging as staging_ops
-from filmlake.plans import catalog, dashboard, enrich, staging
+from filmlake.plans import build, dashboard, enrich, staging
+from filmlake.plans.context import FilmData
 
 
 def plan(df):
@@ -12,7 +13,7 @@ def plan(df):
 
 def test_no_python_evaluation_in_marts_and_figures(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    for df in (dashboard.kpi_by_user(spark, root), catalog.mart_movies(spark, root),
+    for df in (dashboard.kpi_by_user(spark, root), build.mart_tables(FilmData(spark, root))["mart_movies"],
                dashboard.top_directors(spark, root), enrich.lookup_with_fallback(spark, root)):
         p = plan(df)
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
@@ -42,5 +43,5 @@ def test_per_user_top_k_limits_before_the_shuffle(spark, data_dir):
 
 def test_global_mean_is_a_scalar_subquery(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    p = plan(catalog.mart_rating_stats(spark, root))
+    p = plan(build.mart_tables(FilmData(spark, root))["mart_rating_stats"])
     assert "Subquery" in p and "CartesianProduct" not in p and "NestedLoopJoin" not in p
