@@ -2,7 +2,8 @@
 
 The cache may hold a film key several times (re-fetches).  For each key the
 latest fetch is kept with one `max(struct(...))` aggregate, which combines on
-the map side, instead of a window that would sort every document.  The kept
+the map side, so re-fetches are dropped before the shuffle.  Spark sorts the rows
+of each task by film key for it, since the documents are text.  The kept
 document is parsed once by `from_json` with a declared schema; Catalyst prunes
 the JSON fields a query does not use.
 """

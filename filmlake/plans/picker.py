@@ -110,7 +110,7 @@ def candidates_json(spark: SparkSession, root: str, out_path: str | None = None)
 
 
 def write_candidate_lines(records: DataFrame, path: str) -> None:
-    """One JSON object per line: the record's fields plus `user_id`, clustered by user."""
+    """One JSON object per line: the record's fields plus `user_id`."""
     line = F.concat(F.lit('{"user_id":'), F.col("user_id").cast("string"), F.lit(","),
                     F.expr("substring(value, 2)"))
     records.select(line.alias("value")).write.mode("overwrite").text(path)
