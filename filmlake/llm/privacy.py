@@ -11,11 +11,12 @@ Two kinds of spans are found in every text:
   falls to 0 when it says nothing.  Terms at or above `DISCLOSED` are
   generalised, those at or above `REMOVED` are removed.
 
-A term must stand near the identifier in at least `MIN_CONTEXTS` different
-wordings, so copies of one text cannot make its rare words look revealing.
+The share p(e | t) behind the ratio is smoothed: `PRIOR_TEXTS` texts in which the
+term says nothing are added to those observed.  Identifiers found in a single
+text are thus judged too, with less certainty than those found in many.  Exact
+copies of a text count once in every figure, so they add no certainty.
 
-Only DataFrame functions are used.  Counts are aggregated before they are
-shuffled; texts without an identifier are never shuffled.
+Only DataFrame functions are used.
 
 Defined results: a null text is empty and has no spans; repeated rows with one
 `doc_id` each get their own row; an empty table gives an empty one.
@@ -23,8 +24,6 @@ Defined results: a null text is empty and has no spans; repeated rows with one
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,11 +45,9 @@ KINDS = ["email", "ip", "card", "phone"]
 
 CONTEXT_CHARS = 80
 MIN_TERM_CHARS = 4
-MIN_CONTEXTS = 3
+PRIOR_TEXTS = 2
 DISCLOSED = 0.8
 REMOVED = 0.95
-# Slots of the filter on terms worth counting; its size never depends on the data.
-TERM_SLOTS = 1 << 16
 
 
 def _digits(value: Column) -> Column:
@@ -95,8 +92,18 @@ def identifiers(text: Column) -> Column:
 
 
 def _terms(text: Column) -> Column:
-    """The lower-case terms of a text."""
-    return F.split(F.lower(text), BREAK)
+    """The different lower-case terms of a text that are long enough to be judged."""
+    return F.filter(F.array_distinct(F.split(F.lower(text), BREAK)), lambda term: F.length(term) >= MIN_TERM_CHARS)
+
+
+def _around(text: Column, mention: Column) -> Column:
+    """The whole terms within `CONTEXT_CHARS` of a mention, as text."""
+    start, end = mention["start"], mention["end"]
+    before = F.substring(text, F.greatest(start - CONTEXT_CHARS, F.lit(1)), F.least(start, F.lit(CONTEXT_CHARS + 1)))
+    after = F.substring(text, end + 1, F.lit(CONTEXT_CHARS + 1))
+    return F.concat_ws(
+        " ", F.when(start > CONTEXT_CHARS, F.regexp_replace(before, f"^{TERM}", "")).otherwise(before),
+        F.when(F.length(after) > CONTEXT_CHARS, F.regexp_replace(after, f"{TERM}$", "")).otherwise(after))
 
 
 def find_identifiers(documents: DataFrame) -> DataFrame:
@@ -111,44 +118,36 @@ def find_identifiers(documents: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def disclosing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs (entity, term) with the share of the entity's information that the term gives away."""
-    def long_enough(term: Column) -> Column:
-        return F.length(term) >= MIN_TERM_CHARS
+def count_terms(documents: DataFrame) -> DataFrame:
+    """Every `term` with `term_docs`, the number of different texts that hold it.
+
+    The counts are written to the shared work folder, so the corpus is counted once.
+    """
+    spark = documents.sparkSession
+    path = work_dir(spark, "terms")
+    (texts(documents).withColumn("copy", F.xxhash64("text")).dropDuplicates(["copy"])
+     .select(F.explode(_terms(F.col("text"))).alias("term"))
+     .groupBy("term").agg(F.count("*").alias("term_docs")).write.parquet(path))
+    return spark.read.parquet(path)
 
+
+def disclosing_terms(documents: DataFrame, found: DataFrame, counted: DataFrame) -> DataFrame:
+    """Pairs (entity, term) with the share of the entity's information that the term gives away."""
     mention = F.col("mention")
-    around = F.concat_ws(
-        " ", F.substring(F.col("text"), F.greatest(mention["start"] - CONTEXT_CHARS + 1, F.lit(1)),
-                         F.least(mention["start"], F.lit(CONTEXT_CHARS))),
-        F.substring(F.col("text"), mention["end"] + 1, F.lit(CONTEXT_CHARS)))
     near = (found.filter(F.size("identifiers") > 0)
-            .select("doc_id", "text", F.explode("identifiers").alias("mention"))
-            .select("doc_id", F.xxhash64(mention["kind"], F.lower(mention["value"])).alias("entity"),
-                    F.filter(F.array_distinct(_terms(around)), long_enough).alias("terms")))
-    per_entity = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("entity_docs"))
-    total = found.agg(F.count("*").alias("n_docs"))
-    near_terms = near.select("doc_id", "entity", F.xxhash64("terms").alias("wording"), F.explode("terms").alias("term"))
-    pairs = (near_terms.groupBy("entity", "term")
-             .agg(F.count_distinct("doc_id").alias("pair_docs"), F.count_distinct("wording").alias("wordings"))
-             .filter(F.col("wordings") >= MIN_CONTEXTS)
-             .join(per_entity, "entity").join(F.broadcast(total)))
-
-    def disclosure(term_docs: str) -> Column:
-        information = -F.log(F.col("entity_docs") / F.col("n_docs"))
-        given = F.log(F.least(F.col("pair_docs") / F.col(term_docs), F.lit(1.0)))
-        return F.when(information > math.log(2), 1 + given / information).otherwise(0.0)
-
-    # A term is in at least as many documents as stand near any identifier: where
-    # that alone puts it below the threshold, the corpus need not be counted.
-    near_docs = near_terms.groupBy("term").agg(F.count_distinct("doc_id").alias("near_docs"))
-    pairs = pairs.join(near_docs, "term").filter(disclosure("near_docs") >= DISCLOSED)
-    slot = F.pmod(F.xxhash64("term"), F.lit(TERM_SLOTS)).cast("int").alias("slot")
-    slots = F.broadcast(pairs.select(slot).distinct())
-    term_docs = (texts(documents).select("doc_id", F.explode(_terms(F.col("text"))).alias("term"))
-                 .filter(long_enough(F.col("term"))).select("doc_id", "term", slot).join(slots, "slot", "left_semi")
-                 .groupBy("term").agg(F.count_distinct("doc_id").alias("term_docs")))
-    return (pairs.join(term_docs, "term").withColumn("disclosure", disclosure("term_docs"))
-            .filter(F.col("disclosure") >= DISCLOSED).select("entity", "term", "disclosure"))
+            .select("text", F.xxhash64("text").alias("copy"), F.explode("identifiers").alias("mention"))
+            .select("copy", F.xxhash64(mention["kind"], F.lower(mention["value"])).alias("entity"),
+                    _terms(_around(F.col("text"), mention)).alias("terms")))
+    per_entity = near.groupBy("entity").agg(F.count_distinct("copy").alias("entity_docs"))
+    total = texts(documents).agg(F.count_distinct(F.xxhash64("text")).alias("n_docs"))
+    pairs = (near.select("copy", "entity", F.explode("terms").alias("term"))
+             .groupBy("entity", "term").agg(F.count_distinct("copy").alias("pair_docs"))
+             .join(per_entity, "entity").join(counted, "term").join(F.broadcast(total)))
+    likely = F.col("entity_docs") / F.col("n_docs")
+    given = (F.col("pair_docs") + PRIOR_TEXTS * likely) / (F.col("term_docs") + PRIOR_TEXTS)
+    disclosure = F.when(likely < 0.5, 1 - F.log(given) / F.log(likely)).otherwise(0.0)
+    return (pairs.withColumn("disclosure", disclosure).filter(F.col("disclosure") >= DISCLOSED)
+            .select("entity", "term", "disclosure"))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -157,7 +156,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     private = found.filter(F.size("identifiers") > 0)
     revealed = (private.select("doc_id", F.explode("identifiers").alias("m"))
                 .select("doc_id", F.xxhash64(F.col("m.kind"), F.lower("m.value")).alias("entity")).distinct()
-                .join(disclosing_terms(documents, found), "entity")
+                .join(disclosing_terms(documents, found, count_terms(documents)), "entity")
                 .groupBy("doc_id", "term").agg(F.max("disclosure").alias("disclosure"))
                 .groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("shares")))
 

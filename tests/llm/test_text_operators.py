@@ -87,6 +87,18 @@ def test_identifiers_and_the_terms_that_reveal_them(spark):
     assert "orblax" not in clean[20] and "[EMAIL]" in clean[20]
 
 
+def test_terms_near_rare_identifiers_are_judged_and_copies_add_nothing(spark):
+    # Made-up people and addresses.
+    common = ["alpha", "gamma", "delta", "omega"]
+    rows = [(i, f"{' '.join(common)} number{i % 9}x {i}") for i in range(400)]
+    rows += [(1000, "alpha Quorvex quorvex@mail.example gamma"), (1001, "alpha Plimsat gamma plimsat@mail.example")]
+    rows += [(2000 + i, "delta Brixolo brixolo@mail.example omega") for i in range(30)]
+    found = privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {x.doc_id: [(s.kind, s.value) for s in x.revealing] for x in found.collect()}
+    assert got[1000] == [("generalised", "Quorvex")] and got[1001] == [("generalised", "Plimsat")]
+    assert all(got[2000 + i] == [("generalised", "Brixolo")] for i in range(30)) and got[1] == []
+
+
 def test_repeated_passages_equal_a_plain_scan(documents, corpus):
     rows = {r.doc_id: r for r in repeats.remove_repeats(documents).collect()}
     seen = set()
