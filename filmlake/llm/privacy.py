@@ -16,6 +16,9 @@ term says nothing are added to those observed.  Identifiers found in a single
 text are thus judged too, with less certainty than those found in many.  Exact
 copies of a text count once in every figure, so they add no certainty.
 
+A term that gives any identifier away is marked in every text that holds it,
+also in those without an identifier.
+
 Only DataFrame functions are used.
 
 Defined results: a null text is empty and has no spans; repeated rows with one
@@ -48,6 +51,8 @@ MIN_TERM_CHARS = 4
 PRIOR_TEXTS = 2
 DISCLOSED = 0.8
 REMOVED = 0.95
+# A term is common when more than one text in so many holds it.
+COMMON_ONE_IN = 1000
 
 
 def _digits(value: Column) -> Column:
@@ -107,14 +112,11 @@ def _around(text: Column, mention: Column) -> Column:
 
 
 def find_identifiers(documents: DataFrame) -> DataFrame:
-    """`doc_id`, the spans of its `identifiers` and, where there are any, its `text`.
-
-    The rows are written to the shared work folder, so each text is searched once.
-    """
+    """`text` and `identifiers` of the documents that hold any, written to the shared work folder."""
     spark = documents.sparkSession
     path = work_dir(spark, "identifiers")
-    (texts(documents).withColumn("identifiers", identifiers(F.col("text")))
-     .withColumn("text", F.when(F.size("identifiers") > 0, F.col("text"))).write.parquet(path))
+    (texts(documents).select("text", identifiers(F.col("text")).alias("identifiers"))
+     .filter(F.size("identifiers") > 0).write.parquet(path))
     return spark.read.parquet(path)
 
 
@@ -131,10 +133,15 @@ def count_terms(documents: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def disclosing_terms(documents: DataFrame, found: DataFrame, counted: DataFrame) -> DataFrame:
-    """Pairs (entity, term) with the share of the entity's information that the term gives away."""
+def disclosing_terms(documents: DataFrame, counted: DataFrame) -> DataFrame:
+    """Every revealing `term` with its `disclosure`: the largest share of an identifier's information it gives away.
+
+    The rows are written to the shared work folder.
+    """
+    spark = documents.sparkSession
+    path = work_dir(spark, "disclosing")
     mention = F.col("mention")
-    near = (found.filter(F.size("identifiers") > 0)
+    near = (find_identifiers(documents)
             .select("text", F.xxhash64("text").alias("copy"), F.explode("identifiers").alias("mention"))
             .select("copy", F.xxhash64(mention["kind"], F.lower(mention["value"])).alias("entity"),
                     _terms(_around(F.col("text"), mention)).alias("terms")))
@@ -146,19 +153,32 @@ def disclosing_terms(documents: DataFrame, found: DataFrame, counted: DataFrame)
     likely = F.col("entity_docs") / F.col("n_docs")
     given = (F.col("pair_docs") + PRIOR_TEXTS * likely) / (F.col("term_docs") + PRIOR_TEXTS)
     disclosure = F.when(likely < 0.5, 1 - F.log(given) / F.log(likely)).otherwise(0.0)
-    return (pairs.withColumn("disclosure", disclosure).filter(F.col("disclosure") >= DISCLOSED)
-            .select("entity", "term", "disclosure"))
+    (pairs.withColumn("disclosure", disclosure).filter(F.col("disclosure") >= DISCLOSED)
+     .groupBy("term").agg(F.max("disclosure").alias("disclosure")).write.parquet(path))
+    return spark.read.parquet(path)
+
+
+def revealed_terms(documents: DataFrame) -> DataFrame:
+    """Per document that holds revealing terms (`held_in`) their `shares`, a map from term to disclosure.
+
+    Common terms that reveal nothing make up most of every text.  They are few,
+    so they are sorted out before terms are shuffled.
+    """
+    counted = count_terms(documents)
+    revealing = disclosing_terms(documents, counted)
+    n_docs = documents.count()
+    common = (counted.filter(F.col("term_docs") * COMMON_ONE_IN > n_docs).select("term")
+              .join(revealing, "term", "left_anti"))
+    return (texts(documents).select("doc_id", F.explode(_terms(F.col("text"))).alias("term"))
+            .join(F.broadcast(common), "term", "left_anti").join(revealing, "term")
+            .groupBy(F.col("doc_id").alias("held_in"))
+            .agg(F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("shares")))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
-    """Per document its `identifiers` and the `revealing` spans of terms that give one away."""
-    found = find_identifiers(documents)
-    private = found.filter(F.size("identifiers") > 0)
-    revealed = (private.select("doc_id", F.explode("identifiers").alias("m"))
-                .select("doc_id", F.xxhash64(F.col("m.kind"), F.lower("m.value")).alias("entity")).distinct()
-                .join(disclosing_terms(documents, found, count_terms(documents)), "entity")
-                .groupBy("doc_id", "term").agg(F.max("disclosure").alias("disclosure"))
-                .groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("shares")))
+    """Per document its `text`, its `identifiers` and the `revealing` spans of terms that give one away."""
+    every = texts(documents).withColumn("identifiers", identifiers(F.col("text")))
+    revealed = revealed_terms(documents)
 
     def apart(m: Column) -> Column:
         return ~F.exists("identifiers", lambda i: (i["start"] < m["end"]) & (m["start"] < i["end"]))
@@ -169,10 +189,9 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
                            .otherwise("generalised").alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
                            m["value"].alias("value")))
     none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
-    with_terms = (private.join(revealed, "doc_id", "left")
-                  .select("doc_id", "text", "identifiers", F.when(F.col("shares").isNotNull(), spans).otherwise(none)
-                          .alias("revealing")))
-    return found.filter(F.size("identifiers") == 0).withColumn("revealing", none).unionByName(with_terms)
+    return (every.join(revealed, F.col("doc_id").eqNullSafe(F.col("held_in")), "left")
+            .select("doc_id", "text", "identifiers", F.when(F.col("shares").isNotNull(), spans).otherwise(none)
+                    .alias("revealing")))
 
 
 def sanitise(found: DataFrame) -> DataFrame:
@@ -192,7 +211,7 @@ def sanitise(found: DataFrame) -> DataFrame:
         F.greatest(a["at"], s["end"]).alias("at"),
         F.when(s["start"] >= a["at"], F.concat(a["out"], F.substring(text, a["at"] + 1, s["start"] - a["at"]), s["label"]))
         .otherwise(a["out"]).alias("out")))
-    return found.filter(F.size("identifiers") > 0).select("doc_id", bind(done, lambda d: F.concat(
+    return found.filter(F.size("identifiers") + F.size("revealing") > 0).select("doc_id", bind(done, lambda d: F.concat(
         d["out"], F.substring(text, d["at"] + 1, F.length(text)))).alias("clean_text"))
 
 

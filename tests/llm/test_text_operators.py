@@ -99,6 +99,18 @@ def test_terms_near_rare_identifiers_are_judged_and_copies_add_nothing(spark):
     assert all(got[2000 + i] == [("generalised", "Brixolo")] for i in range(30)) and got[1] == []
 
 
+def test_revealing_terms_are_marked_in_every_text(spark):
+    # Made-up people and addresses.
+    rows = [(i, f"alpha gamma delta omega {i}") for i in range(2000)]
+    rows += [(3000 + i, f"delta Brixolo brixolo@mail.example omega {i}") for i in range(6)]
+    rows += [(4000, "gamma brixolo delta"), (None, "Brixolo gamma"), (4001, "omega BRIXOLO"), (4001, "omega brixolo alpha")]
+    found = privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.count() == len(rows)
+    clean = {(x.doc_id, x.clean_text) for x in privacy.sanitise(found).collect()}
+    assert clean == {(3000 + i, f"delta [TERM] [EMAIL] omega {i}") for i in range(6)} | {
+        (4000, "gamma [TERM] delta"), (None, "[TERM] gamma"), (4001, "omega [TERM]"), (4001, "omega [TERM] alpha")}
+
+
 def test_repeated_passages_equal_a_plain_scan(documents, corpus):
     rows = {r.doc_id: r for r in repeats.remove_repeats(documents).collect()}
     seen = set()
