@@ -1,6 +1,7 @@
 """Finding credentials in texts, with a random forest that removes false positives.
 
-Every long unbroken token is a candidate.  The forest judges it by its length,
+Candidates are long unbroken tokens and all values assigned to a credential's
+name, which may be short and hold any character.  The forest judges it by its length,
 how unusual its character transitions are for the corpus, how much of it is made
 of the corpus's common words, its path separators and the words around it.  It
 is trained on labelled findings: a table with the columns of `candidates` and a
@@ -31,8 +32,13 @@ from filmlake.llm.documents import bind, map_batches, texts, words_of
 from filmlake.llm.forest import fit_forest, likelihood
 from filmlake.session import work_dir
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{20,}")
+LONG = 20
+# An equals sign ends a token, unless it pads the end.
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{18,}(?:={1,2}(?![A-Za-z0-9+/_.=-]))?")
 NAMES = "token|secret|password|passwd|api_?key|access_?key|private_?key|credential|auth"
+# A quoted value ends at its quote, any other at a blank, quote, comma or semicolon.
+ASSIGNED = re.compile(rf"(?:{NAMES})\w{{0,40}}[\"']?\s{{0,8}}[=:]\s{{0,8}}"
+                      r"""(?:"([^"\n]{6,})"|'([^'\n]{6,})'|["']?([^\s"',;]{6,}))""", re.IGNORECASE)
 # Openings of well-known credential formats.
 PREFIXES = "AKIA|ASIA|ghp_|gho_|ghs_|github_pat_|glpat-|xox[abp]-|sk_live_|eyJ"
 AROUND = 40
@@ -45,22 +51,34 @@ MASK = "[SECRET]"
 FINDING = "doc_id long, start int, end int, value string, before string, after string"
 
 
+def places(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate in a text, in order and apart from each other."""
+    assigned = [m.span(m.lastindex) for m in ASSIGNED.finditer(text)]
+    found, at = [], 0
+    for start, end in (m.span() for m in TOKEN.finditer(text)):
+        while at < len(assigned) and assigned[at][1] <= start:
+            at += 1
+        if end - start >= LONG and (at == len(assigned) or end <= assigned[at][0]):
+            found.append((start, end))
+    return sorted(assigned + found)
+
+
 def candidates(documents: DataFrame) -> DataFrame:
-    """Long unbroken tokens with their place (in characters) and the text around them."""
+    """Long tokens and assigned values with their place (in characters) and the text around them."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(doc_id, m.start(), m.end(), m.group(), text[max(0, m.start() - AROUND):m.start()],
-                     text[m.end():m.end() + AROUND])
-                    for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True) for m in CANDIDATE.finditer(text)]
+            rows = [(doc_id, start, end, text[start:end], text[max(0, start - AROUND):start], text[end:end + AROUND])
+                    for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True) for start, end in places(text)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "value", "before", "after"])
 
     return map_batches(texts(documents), find, FINDING)
 
 
 def in_credential_form() -> Column:
-    """A known opening, or a token with digits that is assigned to a credential's name."""
+    """A known opening, or an unbroken value with digits or symbols that is assigned to a credential's name."""
     return F.col("value").rlike(f"^(?:{PREFIXES})") | (
-        F.col("value").rlike("[0-9]") & F.lower("before").rlike(rf"(?:{NAMES})\w*[\"']?\s*(?:=|:)\s*[\"']?$"))
+        F.col("value").rlike(r"^\S*[0-9!@#$%^&*+~?]\S*$")
+        & F.lower("before").rlike(rf"(?:{NAMES})\w*[\"']?\s*(?:=|:)\s*[\"']?$"))
 
 
 def label_by_format(found: DataFrame) -> DataFrame:

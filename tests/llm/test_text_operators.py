@@ -211,6 +211,19 @@ def test_secrets_are_masked_and_long_words_stay(spark):
     assert all(got[i] == text for i, text in rows[30:])
 
 
+def test_short_and_assigned_secrets_are_masked(spark):
+    # Made-up credentials.
+    r = random.Random(7)
+    forms = ['password = "{}"', "passwd: '{}'", "API_KEY={}", "DB_PASSWORD={}"]
+    keys = ["hun!" + hashlib.sha1(str(i).encode()).hexdigest()[:6 + i % 5] + "@x" for i in range(40)]
+    keys[2::4] = ["ghp_" + hashlib.sha1(str(i).encode()).hexdigest()[:36] for i in range(10)]
+    rows = [(i, f"{prose(r, 12)} {forms[i % 4].format(k)} {prose(r, 9)}") for i, k in enumerate(keys)]
+    plain = [(100 + i, f"{prose(r, 9)} {'abcdefgh' * 3 + prose(r, 1)} {prose(r, 9)}") for i in range(40)]
+    for docs in (rows, rows + plain):  # without and with examples of both kinds
+        got = {x.doc_id: x.text for x in secret_scan.mask_secrets(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+        assert got == {i: text.replace(keys[i], secret_scan.MASK) if i < 40 else text for i, text in docs}
+
+
 def test_classifiers_learn_from_other_folds(spark):
     # Made-up insults mark the toxic texts, symbols the poor ones.
     r = random.Random(3)
