@@ -7,15 +7,19 @@ and returns one row per document (or piece of one).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filmlake.llm import (
     contamination,
+    infilling,
+    mixing,
     near_duplicates,
     packing,
     privacy,
     quality_model,
     quality_rules,
     repeats,
+    resampling,
     secret_scan,
     token_files,
     toxicity,
@@ -76,3 +80,23 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove from every document the passages that an earlier one already holds."""
     return repeats.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the tenth of `documents` that looks most like the texts of `benchmark`."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange documents for fill-in-the-middle training; checksums of the new texts and of the texts rebuilt from them."""
+    texts = infilling.fill_in_middle(read_table(spark, folder, "documents"))
+    rebuilt = infilling.restored(F.col("form"), F.col("output"))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a weighted mix of sources takes from every document, in the order of training."""
+    scheduled = mixing.schedule(read_table(spark, folder, "documents"))
+    return mixing.by_position(scheduled.select(
+        "doc_id", "size", "source_size", "target", "taken", F.get("passes", F.lit(0))["position"].alias("position")))
