@@ -76,6 +76,29 @@ def stg_catalog(catalog: DataFrame) -> DataFrame:
     return catalog.select(*STG_CATALOG_COLUMNS)
 
 
+def audit_catalog(film_docs: DataFrame) -> DataFrame:
+    """Film keys whose kept document probably describes another film.
+
+    Three signs count: neither of the document's titles is the film's title,
+    the release year is another one, or several film keys share the document.
+    """
+    def same(title):
+        return F.coalesce(F.lower(F.trim(title)) == F.lower(F.trim("movie_title")), F.lit(False))
+
+    doc = F.col("doc")
+    kept = kept_documents(film_docs).select("movie_title", "release_year", "source_id", parse_document().alias("doc"))
+    checked = kept.select(
+        "movie_title", "release_year", "source_id", doc["title"].alias("doc_title"),
+        (~(same(doc["title"]) | same(doc["original_title"]))).alias("title_differs"),
+        (F.year(parse_date(doc["release_date"])) - F.col("release_year")).alias("year_gap"))
+    # The kept document's id follows from narrow columns; only a tie between two of its texts needs them.
+    latest = F.max(F.struct("fetched_at", "source_id"))["source_id"].alias("source_id")
+    uses = film_docs.groupBy("film_name", "film_year").agg(latest).groupBy("source_id").agg(F.count(F.lit(1)).alias("n_keys"))
+    return (checked.join(uses, "source_id")
+            .filter(F.col("title_differs") | (F.coalesce("year_gap", F.lit(0)) != 0) | (F.col("n_keys") > 1))
+            .select("movie_title", "release_year", "source_id", "doc_title", "title_differs", "year_gap", "n_keys"))
+
+
 # Bridge tables: one row per array element; absent, null or empty arrays give none.
 
 def movie_genres(catalog: DataFrame) -> DataFrame:

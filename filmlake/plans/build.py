@@ -15,15 +15,16 @@ from filmlake.sources import marts as mart_store
 STAGING_VIEWS = ["stg_watched", "stg_ratings", "stg_diary", "stg_likes", "stg_watchlist", "stg_catalog"]
 
 
-def stage(spark: SparkSession, root: str, staging_dir: str) -> FilmData:
+def stage(spark: SparkSession, root: str, staging_dir: str, film_docs: DataFrame | None = None) -> FilmData:
     """Store the current logs and the parsed catalog, and register the staging views over them.
 
     The metadata documents are parsed once here and written to `staging_dir`;
     every mart then reads the stored typed catalog instead of parsing again.
+    `film_docs` is the metadata cache where `root` has none of its own.
     """
-    d = FilmData(spark, root)
+    docs = film_docs if film_docs is not None else FilmData(spark, root).film_docs
     path = f"{staging_dir}/catalog"
-    d.catalog.write.mode("overwrite").parquet(path)
+    catalog.parsed_catalog(docs).write.mode("overwrite").parquet(path)
     staged = FilmData(spark, root, spark.read.parquet(path), store_current_logs(spark, root, f"{staging_dir}/logs"))
     for view in STAGING_VIEWS:
         getattr(staged, view).createOrReplaceTempView(view)
@@ -57,9 +58,9 @@ def row_counts(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame
     return out
 
 
-def build_into(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+def build_into(spark: SparkSession, root: str, out_dir: str, film_docs: DataFrame | None = None) -> DataFrame:
     """Stage and write all marts into `out_dir`; returns their row counts."""
-    d = stage(spark, root, f"{out_dir}/_staging/{mart_store.new_version_id()}")
+    d = stage(spark, root, f"{out_dir}/_staging/{mart_store.new_version_id()}", film_docs)
     mart_store.write_marts(spark, mart_tables(d), out_dir)
     return row_counts(spark, out_dir, MART_NAMES)
 

@@ -25,6 +25,11 @@ def stg_catalog(spark: SparkSession, root: str) -> DataFrame:
     return FilmData(spark, root).stg_catalog
 
 
+def audit_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Cached films whose metadata document probably describes another film."""
+    return catalog.audit_catalog(FilmData(spark, root).film_docs)
+
+
 def scan_metadata(spark: SparkSession, root: str) -> DataFrame:
     return catalog.scan_metadata(FilmData(spark, root).film_docs)
 

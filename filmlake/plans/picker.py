@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.operators import picker
+from filmlake.operators import picker, taste
 from filmlake.plans.context import FilmData
 from filmlake.session import work_dir
 
@@ -130,3 +130,9 @@ def facet_values(spark: SparkSession, root: str) -> DataFrame:
     wg = picker.watchlist_bridge(d.stg_watchlist, d.mart_movie_genres, ["genre_name"])
     wd = picker.watchlist_bridge(d.stg_watchlist, d.mart_movie_crew, ["name"])
     return picker.facet_values(d.stg_watched, wg, d.mart_watchlist, wd)
+
+
+def rank_watchlist(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's unseen watchlist films by the rating the user would probably give, learned from all users."""
+    d = FilmData(spark, root)
+    return taste.rank_watchlist(d.stg_watchlist, d.stg_watched, d.stg_ratings)

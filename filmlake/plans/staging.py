@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import is_bad_date, parse_date, parse_number, parse_year
-from filmlake.operators import current, staging
+from filmlake.operators import current, history, staging
 from filmlake.plans.context import FilmData
 from filmlake.schemas import EXPORT_FILES, LOG_TABLES
 from filmlake.session import work_dir
@@ -30,6 +30,12 @@ def current_logs(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return current.current_log_counts(FilmData(spark, root).exports, logs)
 
 
+def export_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per export and file, the films added, removed and kept since the user's previous export."""
+    d = FilmData(spark, root)
+    return history.export_changes(d.exports, {f: d.table(LOG_TABLES[f]) for f in EXPORT_FILES})
+
+
 def stg_watched(spark: SparkSession, root: str) -> DataFrame:
     return FilmData(spark, root).stg_watched
 

@@ -77,6 +77,7 @@ FILM_DOCS_SCHEMA = T.StructType([
 DOCUMENT_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("title", T.StringType()),
+    T.StructField("original_title", T.StringType()),
     T.StructField("original_language", T.StringType()),
     T.StructField("runtime", T.DoubleType()),
     T.StructField("release_date", T.StringType()),
