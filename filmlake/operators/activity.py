@@ -52,6 +52,12 @@ def watched_film_facts(watched: DataFrame, catalog: DataFrame, rating_agg: DataF
     return out
 
 
+def viewed_films(watched: DataFrame, catalog: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Per (`by` keys, watched film): the watch count `n`, whether the film is `in_catalog`, and its runtime and popularity."""
+    known = catalog.select(*FILM_KEY, "runtime_minutes", "popularity", F.lit(True).alias("in_catalog"))
+    return join_nullsafe(watch_counts(watched, by), known, FILM_KEY, "left")
+
+
 def watched_genres(watched: DataFrame, catalog: DataFrame) -> DataFrame:
     return join_nullsafe(watched.select("user_id", "watch_date", *FILM_KEY), movie_genres(catalog), FILM_KEY)
 

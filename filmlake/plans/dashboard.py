@@ -110,13 +110,12 @@ def kpi_runtime(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_by_user(spark: SparkSession, root: str) -> DataFrame:
     d = FilmData(spark, root)
-    return kpis.kpi_table(d.stg_watched, d.stg_likes, d.stg_ratings, d.stg_diary, d.watched_facts(), d.users)
+    return kpis.kpi_table(activity.viewed_films(d.stg_watched, d.catalog), d.stg_likes, d.stg_ratings, d.stg_diary, d.users)
 
 
 def kpi_row(spark: SparkSession, root: str) -> DataFrame:
     d = FilmData(spark, root)
-    facts = activity.watched_film_facts(d.stg_watched, d.catalog, by=[])
-    return kpis.kpi_table(d.stg_watched, d.stg_likes, d.stg_ratings, d.stg_diary, facts, by=[])
+    return kpis.kpi_table(activity.viewed_films(d.stg_watched, d.catalog, by=[]), d.stg_likes, d.stg_ratings, d.stg_diary, by=[])
 
 
 def top_genres(spark: SparkSession, root: str) -> DataFrame:
@@ -207,7 +206,7 @@ def dashboard_panels(spark: SparkSession, root: str, user_id: int | None = None,
     wm = activity.watched_movies(watched, d.catalog, d.film_rating_agg)
     stats = rating_stats_year(sel(d.rating_stats_by_user), year)
     return {
-        "kpi_by_user": kpis.kpi_table(watched, likes, ratings, diary, facts, users),
+        "kpi_by_user": kpis.kpi_table(activity.viewed_films(watched, d.catalog), likes, ratings, diary, users),
         "weekly_activity": activity.weekly_activity(watched),
         "weekday_activity": activity.weekday_activity(watched),
         "decade_stats": activity.decade_stats(facts),
@@ -260,5 +259,4 @@ def kpi_by_user_year(spark: SparkSession, root: str) -> DataFrame:
     ratings, diary = dated(d.stg_ratings, "rating_date"), dated(d.stg_diary, "diary_date")
     grid = watched.select(*by).unionByName(likes.select(*by)).unionByName(ratings.select(*by)) \
         .unionByName(diary.select(*by)).distinct()
-    facts = activity.watched_film_facts(watched, d.catalog, by=by)
-    return kpis.kpi_table(watched, likes, ratings, diary, facts, grid, by=by)
+    return kpis.kpi_table(activity.viewed_films(watched, d.catalog, by), likes, ratings, diary, grid, by)

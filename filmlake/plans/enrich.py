@@ -29,35 +29,31 @@ def lookup_with_fallback(spark: SparkSession, root: str) -> DataFrame:
     return enrich.lookup_with_fallback(_wanted(d), d.film_docs)
 
 
-def enrich_run(spark: SparkSession, wanted: DataFrame, cache_path: str, docs: DataFrame) -> DataFrame:
-    """One enrichment run against the cache stored at `cache_path`: match the
-    wanted films the cache lacks to `docs` and append the matches.
-
-    Returns the match of every film that was missing at the start of the run
-    (materialised, so the result does not change once the cache has grown).
-    Unmatched films are not cached and are wanted again by the next run.
+def enrich_run(spark: SparkSession, wanted: DataFrame, stored: DataFrame, added: str) -> DataFrame:
+    """One enrichment run: match the wanted films that the cache lacks to its documents and add the matches.
+
+    The cache is the table `stored` and the rows that this and earlier runs wrote
+    to the folder `added`; nothing stored is copied.  Returns the match of every
+    film that was missing at the start of the run (materialised, so the result
+    does not change once the cache has grown).  Unmatched films are not cached and
+    are wanted again by the next run.
     """
     checkpoint_root(spark)
-    cache = metadata.read_cache(spark, cache_path)
-    matches = enrich.lookup_with_fallback(enrich.missing_films(wanted, cache), docs).checkpoint(eager=True)
-    new_rows = enrich.matched_cache_rows(matches, docs)
-    metadata.cache_append(spark, cache_path, new_rows)
+    cache = metadata.read_cache(spark, added, stored)
+    matches = enrich.lookup_with_fallback(enrich.missing_films(wanted, cache), stored).checkpoint(eager=True)
+    metadata.cache_append(spark, added, enrich.matched_cache_rows(matches, stored), stored)
     return matches
 
 
-def enrich_catalog(spark: SparkSession, root: str, cache_path: str | None = None) -> DataFrame:
-    """Enrich a working copy of the data folder's cache (by default a new folder
-    under the checkpoint root) with documents from the same cache."""
+def enrich_catalog(spark: SparkSession, root: str, added: str | None = None) -> DataFrame:
+    """Enrich the data folder's cache with its own documents; new rows go to the folder `added`
+    (by default a new one under the checkpoint root)."""
     d = FilmData(spark, root)
-    if cache_path is None:
-        cache_path = work_dir(spark, "film_cache")
-        metadata.snapshot_cache(d.film_docs, cache_path)
-    return enrich_run(spark, _wanted(d), cache_path, d.film_docs).select(
+    return enrich_run(spark, _wanted(d), d.film_docs, added or work_dir(spark, "film_cache")).select(
         "movie_title", "release_year", "source_id", "match_kind")
 
 
-def cache_after_append(spark: SparkSession, cache_path: str, batch: DataFrame) -> DataFrame:
-    """Append a fetch batch to the cache at `cache_path` and return the stored rows."""
-    metadata.cache_append(spark, cache_path, batch)
-    return metadata.read_cache(spark, cache_path).select("film_name", "film_year", "source_id", "fetched_at")
-
+def cache_after_append(spark: SparkSession, added: str, batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Add a fetch batch to the cache and return its rows, stored and added."""
+    metadata.cache_append(spark, added, batch, stored)
+    return metadata.read_cache(spark, added, stored).select("film_name", "film_year", "source_id", "fetched_at")

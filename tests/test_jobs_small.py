@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,6 +146,23 @@ def test_kpis_defaults_and_branches(spark, small_dir):
     assert k[10].total_minutes == 143 * 3          # 'NA' 2010 has no catalog row
 
 
+def test_key_figures_of_all_users_together(spark, small_dir):
+    row = dashboard.kpi_row(spark, small_dir).first().asDict()
+    # Watched: 5 + 2 current rows.  Four of them are Alpha (143 minutes, popularity 10) and one is Nulled (neither known).
+    assert row.pop("niche_score") == pytest.approx(100 * (1 - math.log10(11) / 2))
+    assert row == {"n_watched": 7, "n_likes": 1, "mean_rating": (4 + 5 + 2 + 3) / 4, "rewatch_rate": 25.0,
+                   "total_minutes": 4 * 143, "amount": 9.5, "unit": "h"}
+
+
+@pytest.mark.parametrize("figures", [dashboard.kpi_by_user, dashboard.kpi_row])
+def test_key_figures_read_watch_log_and_cache_once(spark, small_dir, figures):
+    plan = figures(spark, small_dir)._jdf.queryExecution().optimizedPlan()
+    files = [line for line in plan.toString().split("\n") if "Relation [" in line]
+    assert sum("json_data" in line for line in files) == 1
+    # Watch and like log have the same columns, so there are two such relations.
+    assert sum("film_uri" in line and "rating" not in line for line in files) == 2
+
+
 def test_weekday_rows_sum_to_dated_rows(spark, small_dir):
     wd = dashboard.weekday_activity(spark, small_dir)
     per_user = {r.user_id: r.s for r in wd.groupBy("user_id").agg(F.sum("n").alias("s")).collect()}
@@ -211,12 +229,13 @@ def test_candidates_json_types(spark, small_dir):
 def test_cache_append_is_idempotent(spark, small_dir, tmp_path):
     docs = spark.read.parquet(f"{small_dir}/film_docs.parquet")
     path = str(tmp_path / "cache")
-    metadata.snapshot_cache(docs.filter("source_id < 300"), path)
-    batch = docs.filter("source_id >= 100")
-    first = metadata.cache_append(spark, path, batch)
-    again = metadata.cache_append(spark, path, batch)
+    stored, batch = docs.filter("source_id < 300"), docs.filter("source_id >= 100")
+    first = metadata.cache_append(spark, path, batch, stored)
+    again = metadata.cache_append(spark, path, batch, stored)
     assert (first, again) == (3, 0)
-    assert metadata.read_cache(spark, path).count() == 6
+    # Only the new rows are written; both parts read as one table.
+    assert metadata.read_cache(spark, path).count() == 3
+    assert metadata.read_cache(spark, path, stored).count() == 6
 
 
 def test_build_commits_whole_marts(spark, small_dir, tmp_path):
@@ -252,7 +271,7 @@ def test_kpi_by_user_year_equals_year_filtered_figures(spark, small_dir):
         lk = year_filter(d.stg_likes, "like_date", year)
         r = year_filter(d.stg_ratings, "rating_date", year)
         di = year_filter(d.stg_diary, "diary_date", year)
-        brute = kpis.kpi_table(w, lk, r, di, activity.watched_film_facts(w, d.catalog), d.users).collect()
+        brute = kpis.kpi_table(activity.viewed_films(w, d.catalog), lk, r, di, d.users).collect()
         for row in brute:
             if (row.user_id, year) in got:
                 assert tuple(got[(row.user_id, year)])[2:] == tuple(row)[1:]
