@@ -8,6 +8,8 @@ group never reaches one task whole.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,3 +96,33 @@ def watchlist_gems(watchlist_mart: DataFrame, min_vote: float = 7.5, k: int = 20
     order = [F.col("vote_average").desc(), F.col("movie_title").asc_nulls_first(),
              F.col("release_year").asc_nulls_first()]
     return top_k(rows, k, order).select("user_id", "rank", *FILM_KEY, "vote_average")
+
+
+def as_one_profile(rows: DataFrame) -> DataFrame:
+    """Rows of all users as if one user had logged them."""
+    return rows.withColumn("user_id", F.lit(0).cast("long"))
+
+
+def one_profile_rankings(crew: DataFrame, cast: DataFrame, films: DataFrame, ratings: DataFrame, stats: DataFrame,
+                         watchlist_mart: DataFrame) -> DataFrame:
+    """The ranked tables of the dashboard over all rows together, one `panel` under the other.
+
+    `films` and `ratings` are the rows of one profile, `stats` compares every
+    rating with the mean of all.  Many users share a film, so equal entries of the
+    last three panels are taken once.
+    """
+    def once(rows: DataFrame, value: str) -> DataFrame:
+        return as_one_profile(rows).dropDuplicates([*FILM_KEY, value])
+
+    people = {"directors": top_people(crew, films, ratings, 25), "cast": top_people(cast, films, ratings, 50)}
+    entries = {"above_mean": (top_vs_mean(once(stats, "rating_diff"), above=True), "rating_diff"),
+               "below_mean": (top_vs_mean(once(stats, "rating_diff"), above=False), "rating_diff"),
+               "gems": (watchlist_gems(once(watchlist_mart, "vote_average")), "vote_average")}
+    none = F.lit(None)
+    panels = [top.select(F.lit(panel).alias("panel"), "rank", "name", none.cast("string").alias("movie_title"),
+                         none.cast("int").alias("release_year"), "n", F.col("mean_rating").alias("value"))
+              for panel, top in people.items()]
+    panels += [top.select(F.lit(panel).alias("panel"), "rank", none.cast("string").alias("name"), *FILM_KEY,
+                          none.cast("long").alias("n"), F.col(value).alias("value"))
+               for panel, (top, value) in entries.items()]
+    return reduce(DataFrame.unionByName, panels)

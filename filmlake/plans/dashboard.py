@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import decade_label
 from filmlake.operators import activity, kpis, rankings
-from filmlake.operators.marts import rating_stats_year
+from filmlake.operators.marts import mart_rating_stats, rating_stats_year
 from filmlake.operators.staging import year_filter
 from filmlake.plans.context import FilmData
 
@@ -185,6 +185,20 @@ def watchlist_gems(spark: SparkSession, root: str) -> DataFrame:
     return rankings.watchlist_gems(FilmData(spark, root).mart_watchlist)
 
 
+def exclude_watched_gems(spark: SparkSession, root: str) -> DataFrame:
+    """The best community-rated watchlist films that the user has not watched yet."""
+    d = FilmData(spark, root)
+    return rankings.watchlist_gems(d.mart_watchlist, watched=d.stg_watched)
+
+
+def one_profile_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """People, ratings far from the mean and watchlist gems with all users taken as one profile."""
+    d = FilmData(spark, root)
+    watched, ratings, watchlist = (rankings.as_one_profile(rows) for rows in (d.stg_watched, d.stg_ratings, d.stg_watchlist))
+    return rankings.one_profile_rankings(d.mart_movie_crew, d.mart_movie_cast, rankings.user_films(watched, ratings, watchlist),
+                                         ratings, mart_rating_stats(d.stg_ratings), d.mart_watchlist)
+
+
 def dashboard_panels(spark: SparkSession, root: str, user_id: int | None = None,
                      year: int | None = None) -> dict[str, DataFrame]:
     """Every dashboard panel for one user (or all users) and one calendar year

@@ -98,3 +98,22 @@ def test_current_logs_stay_the_same_on_a_replay(spark, data_dir, tmp_path):
     assert first.exceptAll(again).isEmpty()
     counts = staging.current_logs(spark, root, out).filter("file = 'watched.csv'").agg(F.sum("n_rows")).first()[0]
     assert counts == mart_store.read_mart(spark, out, "watch_log").count()
+
+
+def test_gems_leave_out_watched_films_before_the_choice(spark):
+    gems = spark.createDataFrame([(1, "A", 2000, 9.0), (1, "B", 2000, 8.0), (1, "B", 2001, 8.0), (1, "C", 2000, 7.4), (2, "A", 2000, 9.0)],
+                                 "user_id bigint, movie_title string, release_year int, vote_average double")
+    watched = spark.createDataFrame([(1, None, "A", 2000), (1, None, "A", 2000), (1, None, "B", None)], WATCHED)
+    assert sorted(rows(rankings.watchlist_gems(gems, k=1, watched=watched))) == [(1, 1, "B", 2000, 8.0), (2, 1, "A", 2000, 9.0)]
+
+
+def test_all_users_are_ranked_as_one_profile(spark):
+    d = day("2024-01-01")
+    ratings = spark.createDataFrame([(1, d, "A", 2000, 5.0), (2, d, "A", 2000, 5.0), (2, d, "B", None, 2.0), (3, d, "A", 2000, 4.0)], RATINGS)
+    films = rankings.as_one_profile(ratings).select("user_id", "movie_title", "release_year").distinct()
+    people = spark.createDataFrame([("A", 2000, "Dee"), ("B", None, "Dee"), ("B", None, "Eve")], "movie_title string, release_year int, name string")
+    gems = spark.createDataFrame([(u, "G", 2000, 8.0) for u in (1, 2, 2)], "user_id bigint, movie_title string, release_year int, vote_average double")
+    got = rankings.one_profile_rankings(people, people.limit(0), films, rankings.as_one_profile(ratings), marts.mart_rating_stats(ratings), gems)
+    assert sorted(rows(got), key=repr) == sorted([
+        ("directors", 1, "Dee", None, None, 4, 4.0), ("directors", 2, "Eve", None, None, 1, 2.0),
+        ("above_mean", 1, None, "A", 2000, None, 1.0), ("below_mean", 1, None, "B", None, None, -2.0), ("gems", 1, None, "G", 2000, None, 8.0)], key=repr)
