@@ -218,11 +218,16 @@ def rating_correlation(points: DataFrame, by: list[str] | None = None) -> DataFr
                     .alias("corr")))
 
 
-def approx_distinct_films(watched: DataFrame, rsd: float = 0.01, by: list[str] | None = None) -> DataFrame:
-    """HyperLogLog++ estimate of distinct films per group (null year is a value)."""
+def approx_distinct_films(watched: DataFrame, log2_registers: int = 14, by: list[str] | None = None) -> DataFrame:
+    """HyperLogLog estimate of distinct films per group (null year is a value).
+
+    The sketch of a user with few films is a short list; it only grows to its
+    full 2^`log2_registers` bytes, with an error of 0.8 %, for very active users.
+    """
     by = list(by if by is not None else ["user_id"])
+    sketch = F.hll_sketch_agg(F.xxhash64(*FILM_KEY), F.lit(log2_registers))
     return (watched.filter(F.col("movie_title").isNotNull())
-            .groupBy(*by).agg(F.approx_count_distinct(F.struct(*FILM_KEY), rsd).alias("n_films")))
+            .groupBy(*by).agg(F.hll_sketch_estimate(sketch).alias("n_films")))
 
 
 def approx_runtime_median(facts: DataFrame, accuracy: int = 10000,

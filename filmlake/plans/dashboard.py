@@ -13,7 +13,9 @@ from filmlake.functions.parsing import decade_label
 from filmlake.operators import activity, kpis, rankings
 from filmlake.operators.marts import mart_rating_stats, rating_stats_year
 from filmlake.operators.staging import year_filter
+from filmlake.plans.build import stage
 from filmlake.plans.context import FilmData
+from filmlake.session import work_dir
 
 
 def watched_movies(spark: SparkSession, root: str) -> DataFrame:
@@ -199,16 +201,14 @@ def one_profile_rankings(spark: SparkSession, root: str) -> DataFrame:
                                          ratings, mart_rating_stats(d.stg_ratings), d.mart_watchlist)
 
 
-def dashboard_panels(spark: SparkSession, root: str, user_id: int | None = None,
-                     year: int | None = None) -> dict[str, DataFrame]:
+def dashboard_panels(d: FilmData, user_id: int | None = None, year: int | None = None) -> dict[str, DataFrame]:
     """Every dashboard panel for one user (or all users) and one calendar year
     (or all years), computed from one set of year-filtered staging plans.
 
     The year filter is a date range on the staged rows; the film mart, the
     rating comparison mean and the people rankings stay all-time, as on the
-    dashboard.  Call `.persist()` on shared inputs when several panels run.
+    dashboard.
     """
-    d = FilmData(spark, root)
     sel = (lambda df: df) if user_id is None else (lambda df: df.filter(df["user_id"] == user_id))
     watched = year_filter(sel(d.stg_watched), "watch_date", year)
     ratings = year_filter(sel(d.stg_ratings), "rating_date", year)
@@ -246,10 +246,12 @@ def dashboard_year(spark: SparkSession, root: str, user_id: int | None = None,
                    year: int | None = None) -> DataFrame:
     """All panels of one request as one table: user, panel name and the row's other columns as JSON.
 
-    Without a user the request covers every user; without a year, all years.
+    Without a user the request covers every user; without a year, all years.  The
+    panels of all users read current logs and a parsed catalog that are stored once.
     """
+    d = FilmData(spark, root) if user_id is not None else stage(spark, root, work_dir(spark, "dashboard"))
     out = None
-    for name, df in dashboard_panels(spark, root, user_id, year).items():
+    for name, df in dashboard_panels(d, user_id, year).items():
         values = F.to_json(F.struct(*[c for c in df.columns if c != "user_id"]))
         part = df.select("user_id", F.lit(name).alias("panel"), values.alias("value"))
         out = part if out is None else out.unionByName(part)

@@ -226,6 +226,16 @@ def test_candidates_json_types(spark, small_dir):
     assert rec == {"title": "T", "year": "", "rating": None, "runtime": None, "poster": "", "overview": ""}
 
 
+def test_roulette_counts_and_writes_all_candidates(spark, small_dir, tmp_path):
+    out = str(tmp_path / "lines")
+    drawn = rows(picker_jobs.watchlist_roulette(spark, small_dir, out_path=out))
+    # User 10 may draw Alpha or one of two equal rows of Beta; user 20's latest export has no watchlist.
+    assert len(drawn) == 1 and drawn[0] in [(10, "Alpha", 2001, 3), (10, "Beta", 1995, 3)]
+    assert rows(picker_jobs.watchlist_roulette(spark, small_dir, out_path=out)) == drawn
+    written = [json.loads(r.value) for r in spark.read.text(out).collect()]
+    assert sorted((r["user_id"], r["title"], r["runtime"]) for r in written) == [(10, "Alpha", 143), (10, "Beta", 200), (10, "Beta", 200)]
+
+
 def test_cache_append_is_idempotent(spark, small_dir, tmp_path):
     docs = spark.read.parquet(f"{small_dir}/film_docs.parquet")
     path = str(tmp_path / "cache")
