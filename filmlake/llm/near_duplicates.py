@@ -4,13 +4,16 @@ Texts with equal shingle sets form one class, and only its smallest `doc_id`
 takes part.  Every tree sends each class down paths: a node picks a few of the
 minwise positions, and classes go on together where their tokens there agree.
 Nodes of at most `small_node` classes are compared exhaustively, larger ones
-branch again, and independent trees repeat this until a pair at the threshold
-is missed with a chance below one in ten thousand.
+branch again, and independent trees repeat this so that a pair at the threshold
+is hardly ever missed.  Below a large node a class has 1 / threshold paths on
+average: pairs at the threshold keep meeting, less similar ones thin out.
 
-Comparison goes in two steps, so that a group of n near copies costs about n
-and not n**2 links: first every class meets the smallest one of its node; then
-only classes not yet connected are compared with each other, in blocks.  Sketches
-discard clearly different pairs; every link is confirmed on the full sets.
+Comparison goes in two steps.  First every class meets the smallest one of its
+node.  Then classes that are not connected yet are compared with each other in
+blocks: sketches tell which classes have a possible partner, and the full sets
+of these decide.  A block only reports as many links as connect its classes, so
+a group of n near copies gives about n links, and pairs just below the threshold
+give none.
 
 Defined results: texts without words are linked with nothing and kept; rows with
 a null `doc_id` or a repeated one are each judged by their own text; an empty
@@ -34,6 +37,12 @@ from filmlake.llm.documents import map_batches, texts
 from filmlake.session import work_dir
 
 
+SUBTREES = 3
+DEEPEST = 12
+# Shingles whose occurrence in the sets of a block is counted at once.
+COLUMNS = 2048
+
+
 @dataclass(frozen=True)
 class Similarity:
     """What counts as a near duplicate, and how the search branches."""
@@ -43,7 +52,9 @@ class Similarity:
     trees: int = 4
     branches: int = 2
     small_node: int = 4096
-    block: int = 256
+    block: int = 1024
+    # Shingles of a block, which bounds the memory of a comparison of long texts.
+    block_shingles: int = 1 << 21
     # Sketches differ from true similarity by chance; pairs are dropped only this far below.
     slack: float = 0.2
 
@@ -52,15 +63,11 @@ class Similarity:
         return int((self.percent / 100 - self.slack) * shingles.SKETCH)
 
 
-def _children(node: np.ndarray, sketch: np.ndarray, branches: int) -> list[np.ndarray]:
-    """The nodes that each row's path goes on to."""
-    rows = np.arange(len(node))
-    found = []
-    for k in range(branches):
-        at = shingles.mix(node + np.uint64((k + 1) * 0x9E3779B97F4A7C15 % (1 << 64)))
-        position = (at % np.uint64(shingles.SKETCH)).astype(np.int64)
-        found.append(shingles.mix(at ^ (sketch[rows, position].astype(np.uint64) << np.uint64(17)) + np.uint64(1)))
-    return found
+def _paths(node: np.ndarray, sketch: np.ndarray, k: int) -> np.ndarray:
+    """The k-th child of each row's node: rows go on together where their token at its position agrees."""
+    at = shingles.mix(node + np.uint64((k + 1) * 0x9E3779B97F4A7C15 % (1 << 64)))
+    token = sketch[np.arange(len(node)), (at % np.uint64(shingles.SKETCH)).astype(np.int64)]
+    return shingles.mix(at ^ (token.astype(np.uint64) << np.uint64(17)) + np.uint64(1))
 
 
 def _matrix(column: pd.Series, kind: str) -> np.ndarray:
@@ -82,39 +89,50 @@ def sketch_documents(documents: DataFrame, rule: Similarity) -> DataFrame:
     return map_batches(texts(documents), read, "doc_id long, n_shingles long, set_key binary, sketch binary")
 
 
-def _branch(members: DataFrame, rule: Similarity, roots: int = 0) -> DataFrame:
-    """Send (`node`, `rep`, `sketch`) one level down, or start `roots` trees."""
+def _branch(members: DataFrame, rule: Similarity, level: int) -> DataFrame:
+    """Start the trees at level 0, else send (`node`, `rep`, `size`, `sketch`) one level down.
+
+    A node that proves too large starts `SUBTREES` paths.  Further down each node
+    has one child, and some, by a hash of the node, a second one.
+    """
+    second = (1 << 32) * (100 / rule.percent - 1)
+
     def go(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if batch.empty:
                 continue
             sketch = _matrix(batch["sketch"], "<u4")
-            short = [row.tobytes() for row in (sketch & 255).astype(np.uint8)]
-            starts = [np.full(len(batch), t + 1, np.uint64) for t in range(roots)] or [
-                batch["node"].to_numpy().astype(np.uint64)]
+            short = np.array([row.tobytes() for row in (sketch & 255).astype(np.uint8)], object)
+            starts = ([np.full(len(batch), t + 1, np.uint64) for t in range(rule.trees)] if level == 0
+                      else [batch["node"].to_numpy().astype(np.uint64)])
             for start in starts:
-                for node in _children(start, sketch, rule.branches):
-                    yield pd.DataFrame({"node": node.astype(np.int64), "rep": batch["rep"], "short": short})
+                for k in range(rule.branches if level == 0 else SUBTREES if level == 1 else 2):
+                    on = np.full(len(batch), True)
+                    if level > 1 and k:
+                        on = (shingles.mix(start) >> np.uint64(32)) < second
+                    yield pd.DataFrame({"node": _paths(start[on], sketch[on], k).astype(np.int64), "rep": batch["rep"][on],
+                                        "size": batch["size"][on], "short": short[on]})
 
-    return map_batches(members, go, "node long, rep long, short binary")
+    return map_batches(members, go, "node long, rep long, size long, short binary")
 
 
 def _nodes(reps: DataFrame, rule: Similarity, root: str) -> DataFrame:
     """Members of all nodes that are small enough, each with the node's smallest member."""
     spark = reps.sparkSession
-    level, members, found = 0, _branch(reps, rule, rule.trees), None
+    level, members, found = 0, _branch(reps, rule, 0), None
     while True:
-        first = members.groupBy("node").agg(F.min(F.struct("rep", "short")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+        first = members.groupBy("node").agg(F.min(F.struct("rep", "short")).alias("first"), F.count("*").alias("n"),
+                                            F.sum("size").alias("shingles")).filter("n > 1")
         members.join(first, "node").write.parquet(f"{root}/nodes-{level}")
         here = spark.read.parquet(f"{root}/nodes-{level}")
         # Past this depth what still agrees is alike throughout; blocks compare any size.
-        small = here.filter(F.col("n") <= rule.small_node) if level < 8 else here
+        small = here.filter(F.col("n") <= rule.small_node) if level < DEEPEST else here
         found = small if found is None else found.unionByName(small)
         large = here.filter(F.col("n") > rule.small_node)
-        if level == 8 or large.isEmpty():
+        if level == DEEPEST or large.isEmpty():
             return found
         level += 1
-        members = _branch(large.select("node", "rep").join(reps, "rep"), rule)
+        members = _branch(large.select("node", "rep").join(reps, "rep"), rule, level)
 
 
 def _alike(pairs: DataFrame, rule: Similarity) -> DataFrame:
@@ -148,31 +166,97 @@ def confirm(pairs: DataFrame, documents: DataFrame, rule: Similarity) -> DataFra
     return map_batches(both.select("a", "b", "text_a", "text_b"), compare, "a long, b long").distinct()
 
 
-def _apart(nodes: DataFrame, groups: DataFrame, rule: Similarity) -> DataFrame:
-    """Pairs of a node that are not connected yet but have similar sketches."""
-    tagged = (nodes.select("node", "rep", "short", "n").join(groups, F.col("rep") == F.col("node_id"), "left")
-              .select("node", "rep", "short", "n", F.coalesce("component", "rep").alias("component")))
+def _blocks(nodes: DataFrame, groups: DataFrame, rule: Similarity) -> DataFrame:
+    """Classes with a possible partner that they are not connected with, by the pair of blocks where they meet.
+
+    A node is cut into blocks by number and length of its texts; every two blocks
+    meet once.
+    """
+    tagged = (nodes.select("node", "rep", "short", "n", "shingles").join(groups, F.col("rep") == F.col("node_id"), "left")
+              .select("node", "rep", "short", "n", "shingles", F.coalesce("component", "rep").alias("component")))
     mixed = tagged.groupBy("node").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
-    blocks = F.ceil(F.col("n") / rule.block).cast("int")
+    n_blocks = F.ceil(F.greatest(F.col("n") / rule.block, F.col("shingles") / rule.block_shingles)).cast("int")
     dealt = (tagged.join(mixed.select("node"), "node", "left_semi")
-             .withColumn("own", F.pmod(F.xxhash64("rep"), blocks).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .withColumn("own", F.pmod(F.xxhash64("rep"), n_blocks).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
              .groupBy("node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-             .agg(F.collect_list(F.struct("rep", "component", "short")).alias("members")))
+             .agg(F.collect_list(F.struct("rep", "component", F.col("own").alias("block"), "short")).alias("members"))
+             .select(F.xxhash64("node", "low", "high").alias("meeting"), "members"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for members in batch["members"]:
-                rep = np.array([m["rep"] for m in members], np.int64)
-                group = np.array([m["component"] for m in members], np.int64)
+            for meeting, members in zip(batch["meeting"], batch["members"], strict=True):
+                rep, group, block = (np.array([m[c] for m in members], np.int64) for c in ("rep", "component", "block"))
                 short = np.frombuffer(b"".join(m["short"] for m in members), np.uint8).reshape(len(rep), -1)
+                across = block.min() != block.max()
+                partner = np.zeros(len(rep), bool)
                 for i in range(len(rep) - 1):
                     same = (short[i + 1:] == short[i]).sum(axis=1)
-                    hit = i + 1 + np.flatnonzero((same >= rule.least_matches) & (group[i + 1:] != group[i]))
-                    if len(hit):
-                        yield pd.DataFrame({"a": np.minimum(rep[i], rep[hit]), "b": np.maximum(rep[i], rep[hit])})
+                    hit = (same >= rule.least_matches) & (group[i + 1:] != group[i])
+                    if across:
+                        hit &= block[i + 1:] != block[i]
+                    partner[i] |= hit.any()
+                    partner[i + 1:] |= hit
+                yield pd.DataFrame({"meeting": meeting, "rep": rep, "component": group, "block": block})[partner]
+
+    return map_batches(dealt, compare, "meeting long, rep long, component long, block long")
+
+
+def common_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of the sets in `left` with those in `right`, exact, by products of 0-1 matrices."""
+    values, place = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = np.bincount(place, minlength=len(values)) > 1
+    column = np.where(shared, np.cumsum(shared) - 1, -1)[place]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((len(left), len(right)), np.float64)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        held = np.zeros((len(sets), COLUMNS), np.float32)
+        held[owner[a:b], column[a:b] - start] = 1
+        common += held[left] @ held[right].T
+    return common
+
+
+def connecting_links(rep: np.ndarray, group: np.ndarray, hits: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """As many of the `hits` between `left` and `right` as are needed to connect what all of them connect."""
+    group = group.copy()
+    links = []
+    for i, j in np.argwhere(hits):
+        a, b = left[i], right[j]
+        if group[a] != group[b]:
+            links.append((min(rep[a], rep[b]), max(rep[a], rep[b])))
+            group[group == group[b]] = group[a]
+    return links
+
+
+def _linked(blocks: DataFrame, documents: DataFrame, rule: Similarity, root: str) -> DataFrame:
+    """Links (`a`, `b`) between the classes that meet in `blocks`, judged on their full shingle sets."""
+    spark = blocks.sparkSession
 
-    return map_batches(dealt.select("members"), compare, "a long, b long").distinct()
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"rep": batch["doc_id"], "shingles": [
+                shingles.shingle_set(text, rule.shingle_words).tobytes() for text in batch["text"]]})
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+        rep, group, block = (rows[c].to_numpy() for c in ("rep", "component", "block"))
+        left = right = np.arange(len(rows))
+        if block.min() != block.max():
+            left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        sizes = np.array([len(s) for s in sets], np.float64)
+        common = common_shingles(sets, left, right)
+        hits = 100 * common >= rule.percent * (sizes[left][:, None] + sizes[right][None, :] - common)
+        hits &= group[left][:, None] != group[right][None, :]
+        return pd.DataFrame(connecting_links(rep, group, hits, left, right), columns=["a", "b"])
+
+    blocks.write.parquet(f"{root}/blocks")
+    stored = spark.read.parquet(f"{root}/blocks")
+    asked = stored.select(F.col("rep").alias("doc_id")).distinct()
+    map_batches(texts(documents).join(asked, "doc_id", "left_semi"), read, "rep long, shingles binary").write.parquet(f"{root}/sets")
+    return stored.join(spark.read.parquet(f"{root}/sets"), "rep").groupBy("meeting").applyInPandas(compare, "a long, b long").distinct()
 
 
 def find_groups(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -182,17 +266,18 @@ def find_groups(documents: DataFrame, rule: Similarity = Similarity()) -> DataFr
     sketch_documents(documents, rule).write.parquet(f"{root}/sketches")
     sketches = spark.read.parquet(f"{root}/sketches")
     (sketches.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key")
-     .agg(F.min(F.struct("doc_id", "sketch")).alias("m")).select("set_key", F.col("m.doc_id").alias("rep"), "m.sketch")
+     .agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("m"))
+     .select("set_key", F.col("m.doc_id").alias("rep"), F.col("m.n_shingles").alias("size"), "m.sketch")
      .write.parquet(f"{root}/classes"))
     classes = spark.read.parquet(f"{root}/classes")
-    nodes = _nodes(classes.select("rep", "sketch"), rule, root)
+    nodes = _nodes(classes.select("rep", "size", "sketch"), rule, root)
 
     firsts = nodes.filter(F.col("first.rep") != F.col("rep")).select(
         F.col("first.rep").alias("a"), F.col("rep").alias("b"), F.col("first.short").alias("short_a"), F.col("short").alias("short_b"))
     confirm(_alike(firsts, rule), documents, rule).write.parquet(f"{root}/links-first")
     links = spark.read.parquet(f"{root}/links-first")
     groups = components(links).withColumnRenamed("node", "node_id")
-    confirm(_apart(nodes, groups, rule), documents, rule).write.parquet(f"{root}/links-rest")
+    _linked(_blocks(nodes, groups, rule), documents, rule, root).write.parquet(f"{root}/links-rest")
     groups = components(links.unionByName(spark.read.parquet(f"{root}/links-rest")))
 
     of_class = classes.select("set_key", "rep").join(groups, F.col("rep") == F.col("node"), "left").select(
