@@ -29,6 +29,8 @@ SEQUENCE = 2048
 END_ID = 0
 PART_PIECES = 50_000
 ROUNDS = 3
+# Workers keep the encoder's cache after packing, while other stages need the memory.
+CACHED_PARTS = 400_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACES = ", sequence_id long, offset long"
@@ -39,7 +41,7 @@ def pieces(documents: DataFrame, vocabulary: str, sequence: int = SEQUENCE) -> D
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(vocabulary).encode
+        encode = encoder(vocabulary, CACHED_PARTS).encode
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"], encode(batch["text"].tolist()), strict=True):

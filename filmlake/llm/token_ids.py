@@ -2,7 +2,7 @@
 
 Byte-pair merges never cross the start of a white-space run, so a text may be
 cut there and each part encoded on its own.  Parts repeat, so their ids are kept
-between texts and tasks in caches of at most about `CACHED_PARTS` entries.  Texts in
+between texts and tasks in caches of at most about `CACHED_PARTS` entries each.  Texts in
 which a cut could change the result, and tokenizer files of any other kind, are
 encoded whole.
 """
@@ -27,7 +27,7 @@ PARTS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 class Encoder:
     """Ids of texts as little-endian unsigned 32-bit bytes, without special tokens added."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, cached_parts: int = CACHED_PARTS) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -43,6 +43,7 @@ class Encoder:
         self.span = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
         for token, i in vocabulary.items():
             self.span[i] = token.endswith("</w>") if self.drops_space else len(token)
+        self.cached_parts = cached_parts
         self.parts: dict[str, bytes] = {}
         self.base: dict[str, bytes] = {}
 
@@ -60,7 +61,7 @@ class Encoder:
 
     def _block(self, texts: list[str]) -> Iterator[bytes]:
         for cache in (self.parts, self.base):
-            if len(cache) > CACHED_PARTS:
+            if len(cache) > self.cached_parts:
                 cache.clear()
         split = [self._split(t) for t in texts]
         found = [None if parts is None else list(map(self.parts.get, parts)) for parts in split]
@@ -125,9 +126,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, cached_parts: int = CACHED_PARTS) -> Encoder:
     """The encoder of a vocabulary file, kept by the worker process for its next tasks."""
-    return Encoder(path)
+    return Encoder(path, cached_parts)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
