@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.llm.documents import map_batches, texts
+from filmlake.operators.keys import join_nullsafe
 
 GRAM = 8
 SHORTEST = 24
@@ -223,6 +224,6 @@ def find_leaks(documents: DataFrame, items: DataFrame, rule: Search = Search())
 
 
 def without_leaks(documents: DataFrame, items: DataFrame, rule: Search = Search()) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    leaking = find_leaks(documents, items, rule).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return documents.join(leaking, documents["doc_id"] == F.col("leaking_id"), "left_anti")
+    """The documents that hold no benchmark item, with all their columns; rows without `doc_id` stay."""
+    leaking = find_leaks(documents, items, rule).select("doc_id").distinct()
+    return join_nullsafe(documents, leaking, ["doc_id"], "left_anti", nulls_match=False)
