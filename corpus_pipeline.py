@@ -13,21 +13,30 @@ from pyspark.sql import functions as F
 
 from filmlake.llm import contamination, near_duplicates, packing, quality_rules, secret_scan
 from filmlake.llm.token_ids import tokenizer_path
+from filmlake.operators.keys import join_nullsafe
 from filmlake.session import work_dir
 from filmlake.sources.tables import read_table
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the standard quality rules."""
+    """Documents that pass the standard quality rules.
+
+    Rows that share an id, and rows without one, stay together if one of them passes.
+    """
     good = quality_rules.stored_ledger(docs).filter(quality_rules.passes(quality_rules.STANDARD))
-    kept = good.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == F.col("kept_id"), "left_semi")
+    return join_nullsafe(docs, good.select("doc_id").distinct(), ["doc_id"], "left_semi")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    kept = near_duplicates.find_groups(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == F.col("kept_id"), "left_semi")
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Rows without an id are not compared with others.  Of rows with equal id and text one stays.
+    """
+    kept = near_duplicates.find_groups(docs).filter("kept").select("doc_id").distinct()
+    rest = join_nullsafe(docs, kept, ["doc_id"], "left_semi")
+    repeated = docs.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    once = join_nullsafe(rest, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return join_nullsafe(rest, repeated, ["doc_id"], "left_anti").unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
