@@ -120,11 +120,22 @@ def made_examples(found: DataFrame) -> DataFrame:
         "doc_id", "start", "end", "made.value", "made.before", "after", "made.label")
 
 
-def common_words(documents: DataFrame) -> dict[str, int]:
-    """The most frequent words of all documents with their counts."""
-    rows = (texts(documents).select(F.explode(words_of(F.lower("text"))).alias("word")).groupBy("word").count()
-            .orderBy(F.desc("count"), "word").limit(COMMON_WORDS).collect())
-    return {r["word"]: r["count"] for r in rows}
+def common_words(documents: DataFrame, n: int = COMMON_WORDS) -> dict[str, int]:
+    """The `n` most frequent words of all documents with their counts.
+
+    The numbers of words by power of two of their count tell below which count no
+    word can be among them, so that few more than `n` words are sorted.
+    """
+    path = work_dir(documents.sparkSession, "word-counts")
+    texts(documents).select(F.explode(words_of(F.lower("text"))).alias("word")).groupBy("word").count().write.parquet(path)
+    counted = documents.sparkSession.read.parquet(path)
+    power, held = 0, 0
+    for power, words in sorted(counted.groupBy(F.length(F.bin("count"))).count().collect(), reverse=True):
+        held += words
+        if held >= n:
+            break
+    frequent = counted.filter(F.length(F.bin("count")) >= power)
+    return {r["word"]: r["count"] for r in frequent.orderBy(F.desc("count"), "word").limit(n).collect()}
 
 
 # Both take a value, the text before it and the text after it.

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import uuid
+from collections import Counter
 
 import pytest
 
@@ -50,3 +51,12 @@ def test_every_row_is_masked_by_its_own_text(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, found_in int")
     got = {r.found_in: (r.doc_id, r.text) for r in secret_scan.mask_secrets(docs).collect()}
     assert got == {n: (i, t and t.replace(secret, secret_scan.MASK)) for i, t, n in rows}
+
+
+@pytest.mark.parametrize("n", [1, 7, 40, 500])
+def test_common_words_are_the_most_frequent(spark, n):
+    r = random.Random(5)
+    texts = [" ".join(f"w{int(r.paretovariate(0.6)) % 90}" for _ in range(50)) for _ in range(20)]
+    counts = Counter(w for t in texts for w in t.split())
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert list(secret_scan.common_words(docs, n).items()) == sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:n]
