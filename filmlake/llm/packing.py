@@ -22,26 +22,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.llm.documents import map_batches, share_package, texts
-from filmlake.llm.token_ids import encoder
+from filmlake.llm.token_ids import CACHED_PARTS, encoder
 from filmlake.session import work_dir
 
 SEQUENCE = 2048
 END_ID = 0
 PART_PIECES = 50_000
 ROUNDS = 3
-# Workers keep the encoder's cache after packing, while other stages need the memory.
-CACHED_PARTS = 400_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACES = ", sequence_id long, offset long"
 
 
-def pieces(documents: DataFrame, vocabulary: str, sequence: int = SEQUENCE) -> DataFrame:
-    """One row per piece of each document's ids."""
+def pieces(documents: DataFrame, vocabulary: str, sequence: int = SEQUENCE, cached_parts: int = CACHED_PARTS) -> DataFrame:
+    """One row per piece of each document's ids; `cached_parts` as for `token_ids.Encoder`."""
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(vocabulary, CACHED_PARTS).encode
+        encode = encoder(vocabulary, cached_parts).encode
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"], encode(batch["text"].tolist()), strict=True):
@@ -143,6 +141,10 @@ def pack(cut: DataFrame, sequence: int = SEQUENCE, part_pieces: int = PART_PIECE
         {"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
 
 
-def pack_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """Encode all documents and pack them into sequences."""
-    return pack(pieces(documents, vocabulary))
+def pack_documents(documents: DataFrame, vocabulary: str, cached_parts: int = CACHED_PARTS) -> DataFrame:
+    """Encode all documents and pack them into sequences.
+
+    Workers keep the encoder's cache afterwards; a smaller one costs time and
+    leaves more memory to jobs that follow in the same session.
+    """
+    return pack(pieces(documents, vocabulary, cached_parts=cached_parts))
