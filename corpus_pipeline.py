@@ -18,6 +18,10 @@ from filmlake.session import work_dir
 from filmlake.sources.tables import read_table
 
 
+# Parts of texts that each worker remembers while packing.  It still holds them when the next run starts.
+CACHED_PARTS = 400_000
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the standard quality rules.
 
@@ -52,7 +56,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every remaining document as pieces placed in training sequences."""
-    return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
+    return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"), CACHED_PARTS)
 
 
 STAGES = [
