@@ -1,11 +1,14 @@
-"""What each uploaded export changed against the same user's export before it."""
+"""What a user's uploads tell over time: changes between exports, and what became of watchlist films."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmlake.schemas import EXPORT_FILES
+from filmlake.functions.parsing import parse_date
+from filmlake.operators.keys import join_nullsafe
+from filmlake.operators.staging import drop_null_title, film_key
+from filmlake.schemas import EXPORT_FILES, FILM_KEY
 
 
 def export_order(exports: DataFrame) -> DataFrame:
@@ -52,3 +55,22 @@ def export_changes(exports: DataFrame, logs: dict[str, DataFrame]) -> DataFrame:
     return grid.join(changes, ["user_id", "file", "number"], "left").select(
         "export_id", "file", "user_id", "previous_export_id",
         *[F.coalesce(f"n_{c}", F.lit(0)).cast("long").alias(f"n_{c}") for c in ("added", "removed", "kept")])
+
+
+def watchlist_outcome(watchlist_log: DataFrame, watched: DataFrame) -> DataFrame:
+    """Per user and month, the films put on the watchlist and how many were watched since.
+
+    `watchlist_log` holds the rows of all exports, since a film may leave the list
+    once it is watched.  A film counts in the month in which it was first listed;
+    watches before that day do not count.
+    """
+    film = ["user_id", *FILM_KEY]
+    listed = drop_null_title(watchlist_log.select("user_id", *film_key(), parse_date("entry_date").alias("added")))
+    added = listed.groupBy(*film).agg(F.min("added").alias("added")).filter("added is not null")
+    # One row per film and day keeps rewatches of one day out of the join.
+    days = watched.filter("watch_date is not null").select(*film, "watch_date").distinct()
+    seen = F.min(F.when(F.col("watch_date") >= F.col("added"), F.col("watch_date")))
+    outcome = join_nullsafe(added, days, film, "left").groupBy(*film, "added").agg(seen.alias("seen"))
+    return outcome.groupBy("user_id", F.trunc("added", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_added"), F.count("seen").alias("n_watched"),
+        F.avg(F.date_diff("seen", "added")).alias("mean_days"))

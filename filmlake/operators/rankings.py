@@ -77,6 +77,24 @@ def people_by_rating(crew: DataFrame, cast: DataFrame, watched: DataFrame, ratin
         .select("user_id", "role", "rank", "name", "n", "mean_rating")
 
 
+def unseen_by_directors(people: DataFrame, crew: DataFrame, watched: DataFrame, watchlist: DataFrame,
+                        catalog: DataFrame) -> DataFrame:
+    """Films each user has not watched, by the directors among the user's ranked `people`.
+
+    A film of several such directors appears once, under the one ranked best.
+    """
+    film = ["user_id", *FILM_KEY]
+    directors = people.filter(F.col("role") == "director").select("user_id", "name", "rank")
+    best = F.min(F.struct("rank", "name")).alias("best")
+    films = directors.join(crew.select(*FILM_KEY, "name").distinct(), "name").groupBy(*film).agg(best)
+    unseen = join_nullsafe(films, watched.select(*film), film, "left_anti")
+    listed = watchlist.select(*film).distinct().withColumn("listed", F.lit(True))
+    voted = join_nullsafe(unseen, catalog.select(*FILM_KEY, "vote_average"), FILM_KEY, "left")
+    return join_nullsafe(voted, listed, film, "left").select(
+        *film, F.col("best.name").alias("director"), F.col("best.rank").alias("director_rank"), "vote_average",
+        F.col("listed").isNotNull().alias("on_watchlist"))
+
+
 def top_vs_mean(stats: DataFrame, above: bool, k: int = 20) -> DataFrame:
     """Ratings furthest above (or below) the user's own mean."""
     label = HIGHER if above else LOWER

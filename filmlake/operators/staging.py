@@ -13,36 +13,36 @@ from pyspark.sql import functions as F
 from filmlake.functions.parsing import parse_date, parse_number, parse_year
 
 
-def _film_key() -> list:
+def film_key() -> list:
     return [F.col("film_name").alias("movie_title"),
             parse_year("film_year").alias("release_year")]
 
 
 def stg_watched(rows: DataFrame) -> DataFrame:
     return rows.select("user_id", parse_date("entry_date").alias("watch_date"),
-                       *_film_key(), F.col("film_uri").alias("item_uri"))
+                       *film_key(), F.col("film_uri").alias("item_uri"))
 
 
 def stg_ratings(rows: DataFrame) -> DataFrame:
     return rows.select("user_id", parse_date("entry_date").alias("rating_date"),
-                       *_film_key(), parse_number("rating").alias("rating_value"),
+                       *film_key(), parse_number("rating").alias("rating_value"),
                        F.col("film_uri").alias("item_uri"))
 
 
 def stg_diary(rows: DataFrame) -> DataFrame:
     """Diary rows: the log date (not the watched date) and a nullable rewatch flag."""
     return rows.select("user_id", parse_date("entry_date").alias("diary_date"),
-                       *_film_key(), parse_number("rating").alias("rating_value"),
+                       *film_key(), parse_number("rating").alias("rating_value"),
                        (F.col("rewatch") == "Yes").alias("is_rewatch"))
 
 
 def stg_likes(rows: DataFrame) -> DataFrame:
     return rows.select("user_id", parse_date("entry_date").alias("like_date"),
-                       *_film_key(), F.col("film_uri").alias("item_uri"))
+                       *film_key(), F.col("film_uri").alias("item_uri"))
 
 
 def stg_watchlist(rows: DataFrame) -> DataFrame:
-    return rows.select("user_id", *_film_key())
+    return rows.select("user_id", *film_key())
 
 
 def drop_null_title(df: DataFrame) -> DataFrame:

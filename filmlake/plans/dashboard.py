@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import decade_label
-from filmlake.operators import activity, kpis, rankings
+from filmlake.operators import activity, community, history, kpis, rankings
 from filmlake.operators.marts import mart_rating_stats, rating_stats_year
 from filmlake.operators.staging import year_filter
 from filmlake.plans.build import stage
@@ -159,6 +159,28 @@ def people_by_rating(spark: SparkSession, root: str) -> DataFrame:
     return rankings.people_by_rating(d.mart_movie_crew, d.mart_movie_cast, d.stg_watched, d.stg_ratings)
 
 
+def unseen_by_directors(spark: SparkSession, root: str) -> DataFrame:
+    """Films the user has not watched by the directors whose films the user rates best."""
+    d = FilmData(spark, root)
+    return rankings.unseen_by_directors(people_by_rating(spark, root), d.mart_movie_crew, d.stg_watched, d.stg_watchlist, d.catalog)
+
+
+def watchlist_outcome(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and month, the films put on the watchlist, those watched since and the days it took."""
+    d = FilmData(spark, root)
+    return history.watchlist_outcome(d.table("watchlist_log"), d.stg_watched)
+
+
+def weekly_film_chart(spark: SparkSession, root: str) -> DataFrame:
+    """The ten films watched by the most users in each week, next to the week before."""
+    return community.weekly_film_chart(FilmData(spark, root).stg_watched)
+
+
+def similar_films(spark: SparkSession, root: str) -> DataFrame:
+    """For each film the ten films most often liked by the same users."""
+    return community.similar_films(FilmData(spark, root).stg_likes)
+
+
 def top_genres_by_decade(spark: SparkSession, root: str) -> DataFrame:
     """Per user and release decade, the ten genres watched most often."""
     d = FilmData(spark, root)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import is_bad_date, parse_date, parse_number, parse_year
-from filmlake.operators import current, history, staging
+from filmlake.operators import current, history, repairs, staging
 from filmlake.plans.context import FilmData
 from filmlake.schemas import EXPORT_FILES, LOG_TABLES
 from filmlake.session import work_dir
 from filmlake.sources import marts as table_store
+from filmlake.sources.tables import table_path
 
 
 def store_current_logs(spark: SparkSession, root: str, out_dir: str) -> dict[str, DataFrame]:
@@ -36,6 +37,25 @@ def export_changes(spark: SparkSession, root: str) -> DataFrame:
     return history.export_changes(d.exports, {f: d.table(LOG_TABLES[f]) for f in EXPORT_FILES})
 
 
+def repair_film_keys(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the five logs in the new folder `target` with one title and year per film page.
+
+    Returns per film page its key, its rows and how many of them changed.
+    Repairing the stored logs again changes nothing.
+    """
+    d = FilmData(spark, root)
+    target = target or work_dir(spark, "repaired-logs")
+    work = work_dir(spark, "film-keys")
+    logs = {name: d.table(name) for name in LOG_TABLES.values()}
+    repairs.spellings(list(logs.values())).write.parquet(f"{work}/spellings")
+    found = spark.read.parquet(f"{work}/spellings")
+    repairs.chosen_keys(found).write.parquet(f"{work}/keys")
+    keys = spark.read.parquet(f"{work}/keys")
+    for name, log in logs.items():
+        repairs.with_film_keys(log, keys).write.parquet(table_path(target, name))
+    return repairs.repair_report(found, keys)
+
+
 def stg_watched(spark: SparkSession, root: str) -> DataFrame:
     return FilmData(spark, root).stg_watched
 

@@ -40,13 +40,18 @@ def committed_version(spark: SparkSession, out_dir: str, name: str) -> str | Non
     return max(written & _names(spark, f"{out_dir}/_commits"), default=None)
 
 
+def commit_version(spark: SparkSession, out_dir: str, version: str) -> None:
+    """Make the finished folders of `version` the ones that readers load."""
+    fs, marker = _fs(spark, f"{out_dir}/_commits/{version}")
+    fs.create(marker, True).close()
+
+
 def write_marts(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> str:
     """Create-or-replace every given table under `out_dir` at once; returns the version id."""
     version = new_version_id()
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}/v-{version}")
-    fs, marker = _fs(spark, f"{out_dir}/_commits/{version}")
-    fs.create(marker, True).close()
+    commit_version(spark, out_dir, version)
     return version
 
 
