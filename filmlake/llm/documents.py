@@ -64,6 +64,26 @@ def map_batches(frame: DataFrame, function: Callable[[Iterator[pd.DataFrame]], I
     return frame.mapInPandas(function, schema)
 
 
+# Lets Spark delete the shuffle files of a query as soon as it has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(frame: DataFrame, path: str) -> DataFrame:
+    """Write `frame` to a new folder and read it from there.
+
+    The shuffle files behind it are deleted at once instead of when the driver
+    next collects garbage, so the steps of a long job do not add up on disk.
+    """
+    spark = frame.sparkSession
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.parquet(path)
+
+
 SCAN_BLOCK = 256
 
 

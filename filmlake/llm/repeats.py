@@ -18,7 +18,8 @@ the input; a passage that many documents share adds one name per document.
 Exact copies of a whole text are found by its digest and skip step 3.
 
 Defined results: null and empty texts have nothing to remove; rows without a
-`doc_id` are returned as they are; repeated ids count as one document.
+`doc_id` are returned as they are; texts that share an id count as one document,
+so they lose nothing to each other.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.llm.documents import map_batches, share_package, texts
+from filmlake.llm.documents import map_batches, share_package, stored, texts
 from filmlake.llm.shingles import polynomial_hashes
 from filmlake.session import work_dir
 
@@ -42,8 +43,10 @@ PREFIX = LENGTH - PERIOD + 1
 SLICE_BYTES = 2 << 20
 RANGE_BYTES = 16 << 20
 
-NAMED = "span int, docs binary, counts binary, names binary"
-MARKED = "doc_id long, span int, marks binary"
+NAMED = "span int, docs binary, crcs binary, counts binary, names binary"
+MARKED = "doc_id long, crc long, span int, marks binary"
+# A text is told from others under its id by its checksum.
+TEXT_KEY = ["doc_id", "crc"]
 
 
 def sampled(size: int) -> np.ndarray:
@@ -56,28 +59,29 @@ def _spans(names: np.ndarray, n_spans: int) -> np.ndarray:
     return ((names >> np.uint64(32)) * np.uint64(n_spans) >> np.uint64(32)).astype(np.int32)
 
 
-def _send(rows: list[tuple[int, np.ndarray]], n_spans: int, width: int) -> pd.DataFrame:
+def _send(rows: list[tuple[int, int, np.ndarray]], n_spans: int, width: int) -> pd.DataFrame:
     """Names of a slice of documents, dealt by range, each document's in order of place."""
-    names = np.concatenate([n for _, n in rows])
-    owner = np.repeat(np.arange(len(rows)), [len(n) for _, n in rows])
+    names = np.concatenate([n for *_, n in rows])
+    owner = np.repeat(np.arange(len(rows)), [len(n) for *_, n in rows])
     span = _spans(names, n_spans)
     order = np.argsort(span, kind="stable")
     ends = np.searchsorted(span[order], np.arange(n_spans + 1))
-    ids = np.array([d for d, _ in rows], "<i8")
+    ids, crcs = np.array([d for d, *_ in rows], "<i8"), np.array([c for _, c, _ in rows], "<u4")
     low = np.ascontiguousarray(names.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :width]
     out = []
     for s in range(n_spans):
         part = order[ends[s]:ends[s + 1]]
         if len(part):
             held, counts = np.unique(owner[part], return_counts=True)
-            out.append((s, ids[held].tobytes(), counts.astype("<i4").tobytes(), low[part].tobytes()))
-    return pd.DataFrame(out, columns=["span", "docs", "counts", "names"])
+            out.append((s, ids[held].tobytes(), crcs[held].tobytes(), counts.astype("<i4").tobytes(), low[part].tobytes()))
+    return pd.DataFrame(out, columns=["span", "docs", "crcs", "counts", "names"])
 
 
 def _comparer(width: int, earlier_only: bool) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
     """Mark the names of one range that other documents hold, or only those that an earlier one holds."""
     def compare(key: tuple, sent: pd.DataFrame) -> pd.DataFrame:
         docs = np.frombuffer(b"".join(sent["docs"]), "<i8")
+        crcs = np.frombuffer(b"".join(sent["crcs"]), "<u4")
         counts = np.frombuffer(b"".join(sent["counts"]), "<i4")
         raw = np.frombuffer(b"".join(sent["names"]), np.uint8).reshape(-1, width)
         names = np.zeros(len(raw), np.uint64)
@@ -93,8 +97,8 @@ def _comparer(width: int, earlier_only: bool) -> Callable[[tuple, pd.DataFrame],
                         else np.repeat(np.maximum.reduceat(owner[order], begins), sizes) > first)
         ends = np.cumsum(counts)
         any_mark = np.add.reduceat(marks, np.concatenate([[0], ends[:-1]])) > 0
-        rows = [(docs[i], key[0], np.packbits(marks[ends[i] - counts[i]:ends[i]]).tobytes()) for i in np.flatnonzero(any_mark)]
-        return pd.DataFrame(rows, columns=["doc_id", "span", "marks"])
+        rows = [(docs[i], crcs[i], key[0], np.packbits(marks[ends[i] - counts[i]:ends[i]]).tobytes()) for i in np.flatnonzero(any_mark)]
+        return pd.DataFrame(rows, columns=[*TEXT_KEY, "span", "marks"])
 
     return compare
 
@@ -129,10 +133,10 @@ def _name(frame: DataFrame, names_of: Callable[[bytes, object], np.ndarray], n_s
         rows, size = [], 0
         for batch in batches:
             marks = batch["found"] if "found" in batch else [None] * len(batch)
-            for doc_id, text, found in zip(batch["doc_id"], batch["text"], marks, strict=True):
+            for doc_id, crc, text, found in zip(batch["doc_id"], batch["crc"], batch["text"], marks, strict=True):
                 data = text.encode("utf-8", "replace")
                 if len(names := names_of(data, found)):
-                    rows.append((doc_id, names))
+                    rows.append((doc_id, crc, names))
                     size += len(data)
                 if size >= SLICE_BYTES:
                     yield _send(rows, n_spans, width)
@@ -148,29 +152,25 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     share_package(spark)
     root = work_dir(spark, "repeats")
-    every = texts(documents)
-    sized = every.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha"))
-    sized.write.parquet(f"{root}/sizes")
-    sizes = spark.read.parquet(f"{root}/sizes")
+    every = texts(documents).withColumn("crc", F.crc32(F.col("text").cast("binary")))
+    sizes = stored(every.select(*TEXT_KEY, F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha")), f"{root}/sizes")
     n_spans = 1 + (sizes.agg(F.sum("n_bytes")).first()[0] or 0) // RANGE_BYTES
     firsts = sizes.groupBy("sha").agg(F.min("doc_id").alias("first_id"))
-    copies = sizes.join(firsts, "sha").filter("doc_id > first_id and n_bytes >= 50").select("doc_id").distinct()
+    copies = sizes.join(firsts, "sha").filter("doc_id > first_id and n_bytes >= 50").select(*TEXT_KEY, "sha").distinct()
 
     known = every.filter("doc_id is not null")
-    (_name(known, lambda data, _: _sample_names(data), n_spans, 4).groupBy("span")
-     .applyInPandas(_comparer(4, False), MARKED).write.parquet(f"{root}/samples"))
-    found = (spark.read.parquet(f"{root}/samples").join(copies, "doc_id", "left_anti")
-             .groupBy("doc_id").agg(F.collect_list(F.struct("span", "marks")).alias("found")))
-    known.join(found, "doc_id").write.parquet(f"{root}/shared")
-    shared = spark.read.parquet(f"{root}/shared")
+    samples = stored(_name(known, lambda data, _: _sample_names(data), n_spans, 4).groupBy("span")
+                     .applyInPandas(_comparer(4, False), MARKED), f"{root}/samples")
+    found = (samples.join(copies, TEXT_KEY, "left_anti")
+             .groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("span", "marks")).alias("found")))
+    shared = stored(known.join(found, TEXT_KEY), f"{root}/shared")
 
     def string_names(data: bytes, marks: list) -> np.ndarray:
         return polynomial_hashes(data, _candidates(data, n_spans, marks), LENGTH)
 
-    (_name(shared, string_names, n_spans, 8).groupBy("span")
-     .applyInPandas(_comparer(8, True), MARKED).write.parquet(f"{root}/strings"))
-    repeated = (spark.read.parquet(f"{root}/strings").groupBy("doc_id")
-                .agg(F.collect_list(F.struct("span", "marks")).alias("repeated")))
+    strings = stored(_name(shared, string_names, n_spans, 8).groupBy("span")
+                     .applyInPandas(_comparer(8, True), MARKED), f"{root}/strings")
+    repeated = strings.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("span", "marks")).alias("repeated"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -188,12 +188,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 rows.append((doc_id, hashlib.sha256(data).hexdigest(), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), kept))
             yield pd.DataFrame(rows, columns=["doc_id", "sha", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    changed = map_batches(shared.join(repeated, "doc_id"), cut,
-                          "doc_id long, sha string, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    changed = map_batches(shared.join(repeated, TEXT_KEY), cut,
+                          "doc_id long, sha string, n_removed long, n_spans long, kept_sha256 string, kept binary").dropDuplicates(["doc_id", "sha"])
     nothing = hashlib.sha256(b"").hexdigest()
-    whole = copies.withColumn("copied", F.lit(True))
+    whole = copies.select("doc_id", "sha", F.lit(True).alias("copied"))
     copied = F.col("copied").isNotNull()
-    return sizes.join(changed, ["doc_id", "sha"], "left").join(whole, "doc_id", "left").select(
+    return sizes.join(changed, ["doc_id", "sha"], "left").join(whole, ["doc_id", "sha"], "left").select(
         "doc_id", "n_bytes", F.when(copied, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
         F.when(copied, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
         F.when(copied, nothing).otherwise(F.coalesce("kept_sha256", "sha")).alias("kept_sha256"),

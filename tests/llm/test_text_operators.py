@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -123,6 +124,16 @@ def test_repeated_passages_equal_a_plain_scan(documents, corpus):
         assert (rows[i].n_bytes, rows[i].n_removed, rows[i].kept_sha256) == (len(data), len(gone), hashlib.sha256(kept).hexdigest()), i
 
 
+def test_texts_under_one_id_are_cut_apart(spark):
+    r = random.Random(21)
+    a, b, c = prose(r, 40), prose(r, 50), prose(r, 60)
+    rows = [(1, a), (2, b), (3, a), (3, c + a), (3, c + a), (3, c), (4, c), (None, a)]
+    got = Counter((x.doc_id, x.n_bytes, x.n_removed, x.n_spans, bytes(x.kept).decode() if x.kept is not None else None)
+                  for x in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == Counter([(1, len(a), 0, 0, None), (2, len(b), 0, 0, None), (3, len(a), len(a), 1, ""), (3, len(c + a), len(a), 1, c), (3, len(c + a), len(a), 1, c),
+                           (3, len(c), 0, 0, None), (4, len(c), len(c), 1, ""), (None, len(a), 0, 0, None)])
+
+
 def test_near_duplicates_equal_all_pairs(documents, corpus):
     rule = Similarity(shingle_words=3, percent=85)
     rows = {r.doc_id: r for r in near_duplicates.find_groups(documents, rule).collect()}
