@@ -42,6 +42,8 @@ COVER = (3, 6, 7, 12, 14)
 PREFIX = LENGTH - PERIOD + 1
 SLICE_BYTES = 2 << 20
 RANGE_BYTES = 16 << 20
+# Only a quarter of all places is sampled, so a range of sampled names can take in more text.
+SAMPLE_RANGE_BYTES = 48 << 20
 
 NAMED = "span int, docs binary, crcs binary, counts binary, names binary"
 MARKED = "doc_id long, crc long, span int, marks binary"
@@ -154,21 +156,22 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     root = work_dir(spark, "repeats")
     every = texts(documents).withColumn("crc", F.crc32(F.col("text").cast("binary")))
     sizes = stored(every.select(*TEXT_KEY, F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha")), f"{root}/sizes")
-    n_spans = 1 + (sizes.agg(F.sum("n_bytes")).first()[0] or 0) // RANGE_BYTES
+    total = sizes.agg(F.sum("n_bytes")).first()[0] or 0
+    n_samples, n_strings = 1 + total // SAMPLE_RANGE_BYTES, 1 + total // RANGE_BYTES
     firsts = sizes.groupBy("sha").agg(F.min("doc_id").alias("first_id"))
-    copies = sizes.join(firsts, "sha").filter("doc_id > first_id and n_bytes >= 50").select(*TEXT_KEY, "sha").distinct()
+    copies = sizes.join(firsts, "sha").filter("doc_id > first_id and n_bytes >= 50").select(*TEXT_KEY).distinct()
 
     known = every.filter("doc_id is not null")
-    samples = stored(_name(known, lambda data, _: _sample_names(data), n_spans, 4).groupBy("span")
+    samples = stored(_name(known, lambda data, _: _sample_names(data), n_samples, 4).groupBy("span")
                      .applyInPandas(_comparer(4, False), MARKED), f"{root}/samples")
-    found = (samples.join(copies, TEXT_KEY, "left_anti")
-             .groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("span", "marks")).alias("found")))
+    found = (samples.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("span", "marks")).alias("found"))
+             .join(copies, TEXT_KEY, "left_anti"))
     shared = stored(known.join(found, TEXT_KEY), f"{root}/shared")
 
     def string_names(data: bytes, marks: list) -> np.ndarray:
-        return polynomial_hashes(data, _candidates(data, n_spans, marks), LENGTH)
+        return polynomial_hashes(data, _candidates(data, n_samples, marks), LENGTH)
 
-    strings = stored(_name(shared, string_names, n_spans, 8).groupBy("span")
+    strings = stored(_name(shared, string_names, n_strings, 8).groupBy("span")
                      .applyInPandas(_comparer(8, True), MARKED), f"{root}/strings")
     repeated = strings.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("span", "marks")).alias("repeated"))
 
@@ -177,24 +180,24 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             rows = []
             for doc_id, text, marks, again in zip(batch["doc_id"], batch["text"], batch["found"], batch["repeated"], strict=True):
                 data = text.encode("utf-8", "replace")
-                places = _candidates(data, n_spans, marks)
-                at = places[_marked(polynomial_hashes(data, places, LENGTH), n_spans, again)]
+                places = _candidates(data, n_samples, marks)
+                at = places[_marked(polynomial_hashes(data, places, LENGTH), n_strings, again)]
                 steps = np.zeros(len(data) + 1, np.int32)
                 np.add.at(steps, at, 1)
                 np.add.at(steps, at + LENGTH, -1)
                 gone = np.cumsum(steps[:-1]) > 0
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
                 runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-                rows.append((doc_id, hashlib.sha256(data).hexdigest(), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), kept))
-            yield pd.DataFrame(rows, columns=["doc_id", "sha", "n_removed", "n_spans", "kept_sha256", "kept"])
+                rows.append((doc_id, len(data), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), kept))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     changed = map_batches(shared.join(repeated, TEXT_KEY), cut,
-                          "doc_id long, sha string, n_removed long, n_spans long, kept_sha256 string, kept binary").dropDuplicates(["doc_id", "sha"])
-    nothing = hashlib.sha256(b"").hexdigest()
-    whole = copies.select("doc_id", "sha", F.lit(True).alias("copied"))
+                          "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     copied = F.col("copied").isNotNull()
-    return sizes.join(changed, ["doc_id", "sha"], "left").join(whole, ["doc_id", "sha"], "left").select(
-        "doc_id", "n_bytes", F.when(copied, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-        F.when(copied, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
-        F.when(copied, nothing).otherwise(F.coalesce("kept_sha256", "sha")).alias("kept_sha256"),
-        F.when(copied, F.lit(b"")).otherwise(F.col("kept")).alias("kept"))
+    others = (sizes.join(strings.select(*TEXT_KEY).distinct(), TEXT_KEY, "left_anti")
+              .join(copies.select(*TEXT_KEY, F.lit(True).alias("copied")), TEXT_KEY, "left"))
+    return changed.unionByName(others.select(
+        "doc_id", "n_bytes", F.when(copied, F.col("n_bytes")).otherwise(0).alias("n_removed"),
+        F.when(copied, 1).otherwise(0).cast("long").alias("n_spans"),
+        F.when(copied, hashlib.sha256(b"").hexdigest()).otherwise(F.col("sha")).alias("kept_sha256"),
+        F.when(copied, F.lit(b"")).alias("kept")))
