@@ -13,7 +13,7 @@ a depth of 50 bytes, with a difference cover to keep the sort small:
    compared; all but those of the smallest document are removed.
 
 Names travel in blocks, one per slice of texts and range of names, so a shuffled
-name costs four bytes in step 2 and eight in step 3.  Ranges grow in number with
+name costs four bytes in step 2 and seven in step 3.  Ranges grow in number with
 the input; a passage that many documents share adds one name per document.
 Exact copies of a whole text are found by its digest and skip step 3.
 
@@ -42,8 +42,8 @@ COVER = (3, 6, 7, 12, 14)
 PREFIX = LENGTH - PERIOD + 1
 SLICE_BYTES = 2 << 20
 RANGE_BYTES = 16 << 20
-# Only a quarter of all places is sampled, so a range of sampled names can take in more text.
-SAMPLE_RANGE_BYTES = 48 << 20
+# Bytes sent of an 8-byte name of 50 bytes of text: its range already tells the first one, given 256 ranges.
+STRING_NAME_BYTES = 7
 
 NAMED = "span int, docs binary, crcs binary, counts binary, names binary"
 MARKED = "doc_id long, crc long, span int, marks binary"
@@ -156,23 +156,22 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     root = work_dir(spark, "repeats")
     every = texts(documents).withColumn("crc", F.crc32(F.col("text").cast("binary")))
     sizes = stored(every.select(*TEXT_KEY, F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha")), f"{root}/sizes")
-    total = sizes.agg(F.sum("n_bytes")).first()[0] or 0
-    n_samples, n_strings = 1 + total // SAMPLE_RANGE_BYTES, 1 + total // RANGE_BYTES
+    n_spans = 1 + (sizes.agg(F.sum("n_bytes")).first()[0] or 0) // RANGE_BYTES
     firsts = sizes.groupBy("sha").agg(F.min("doc_id").alias("first_id"))
     copies = sizes.join(firsts, "sha").filter("doc_id > first_id and n_bytes >= 50").select(*TEXT_KEY).distinct()
 
     known = every.filter("doc_id is not null")
-    samples = stored(_name(known, lambda data, _: _sample_names(data), n_samples, 4).groupBy("span")
+    samples = stored(_name(known, lambda data, _: _sample_names(data), n_spans, 4).groupBy("span")
                      .applyInPandas(_comparer(4, False), MARKED), f"{root}/samples")
     found = (samples.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("span", "marks")).alias("found"))
              .join(copies, TEXT_KEY, "left_anti"))
     shared = stored(known.join(found, TEXT_KEY), f"{root}/shared")
 
     def string_names(data: bytes, marks: list) -> np.ndarray:
-        return polynomial_hashes(data, _candidates(data, n_samples, marks), LENGTH)
+        return polynomial_hashes(data, _candidates(data, n_spans, marks), LENGTH)
 
-    strings = stored(_name(shared, string_names, n_strings, 8).groupBy("span")
-                     .applyInPandas(_comparer(8, True), MARKED), f"{root}/strings")
+    strings = stored(_name(shared, string_names, n_spans, STRING_NAME_BYTES).groupBy("span")
+                     .applyInPandas(_comparer(STRING_NAME_BYTES, True), MARKED), f"{root}/strings")
     repeated = strings.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("span", "marks")).alias("repeated"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -180,8 +179,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             rows = []
             for doc_id, text, marks, again in zip(batch["doc_id"], batch["text"], batch["found"], batch["repeated"], strict=True):
                 data = text.encode("utf-8", "replace")
-                places = _candidates(data, n_samples, marks)
-                at = places[_marked(polynomial_hashes(data, places, LENGTH), n_strings, again)]
+                places = _candidates(data, n_spans, marks)
+                at = places[_marked(polynomial_hashes(data, places, LENGTH), n_spans, again)]
                 steps = np.zeros(len(data) + 1, np.int32)
                 np.add.at(steps, at, 1)
                 np.add.at(steps, at + LENGTH, -1)
