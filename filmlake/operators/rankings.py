@@ -82,17 +82,32 @@ def unseen_by_directors(people: DataFrame, crew: DataFrame, watched: DataFrame,
     """Films each user has not watched, by the directors among the user's ranked `people`.
 
     A film of several such directors appears once, under the one ranked best.
+
+    The result grows with users times films, so its rows are made last and never
+    shuffled: each user's director brings along which of their films the user has
+    watched or listed, and which directors the user ranks ahead.
     """
-    film = ["user_id", *FILM_KEY]
+    film = F.struct(*FILM_KEY)
     directors = people.filter(F.col("role") == "director").select("user_id", "name", "rank")
-    best = F.min(F.struct("rank", "name")).alias("best")
-    films = directors.join(crew.select(*FILM_KEY, "name").distinct(), "name").groupBy(*film).agg(best)
-    unseen = join_nullsafe(films, watched.select(*film), film, "left_anti")
-    listed = watchlist.select(*film).distinct().withColumn("listed", F.lit(True))
-    voted = join_nullsafe(unseen, catalog.select(*FILM_KEY, "vote_average"), FILM_KEY, "left")
-    return join_nullsafe(voted, listed, film, "left").select(
-        *film, F.col("best.name").alias("director"), F.col("best.rank").alias("director_rank"), "vote_average",
-        F.col("listed").isNotNull().alias("on_watchlist"))
+    earlier = Window.partitionBy("user_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = directors.withColumn("ahead", F.collect_list("name").over(earlier))
+
+    credited = crew.filter(F.col("name").isNotNull()).groupBy(*FILM_KEY).agg(F.collect_set("name").alias("names"))
+    films = (join_nullsafe(credited, catalog.select(*FILM_KEY, "vote_average"), FILM_KEY, "left")
+             .select(*FILM_KEY, "vote_average", "names", F.explode("names").alias("name"))
+             .withColumn("others", F.array_remove("names", F.col("name"))).drop("names"))
+
+    logged = (watched.select("user_id", *FILM_KEY, F.lit(True).alias("seen"))
+              .unionByName(watchlist.select("user_id", *FILM_KEY, F.lit(False).alias("seen"))).distinct())
+    known = (join_nullsafe(logged, films.select(*FILM_KEY, "name"), FILM_KEY)
+             .join(directors.select("user_id", "name"), ["user_id", "name"], "left_semi").groupBy("user_id", "name")
+             .agg(F.collect_list(F.when(F.col("seen"), film)).alias("seen"), F.collect_list(F.when(~F.col("seen"), film)).alias("listed")))
+
+    first = (F.size("others") == 0) | ~F.arrays_overlap("others", "ahead")
+    return (ranked.join(known, ["user_id", "name"], "left").join(films, "name")
+            .filter(first & ~F.coalesce(F.array_contains("seen", film), F.lit(False)))
+            .select("user_id", *FILM_KEY, F.col("name").alias("director"), F.col("rank").alias("director_rank"), "vote_average",
+                    F.coalesce(F.array_contains("listed", film), F.lit(False)).alias("on_watchlist")))
 
 
 def top_vs_mean(stats: DataFrame, above: bool, k: int = 20) -> DataFrame:

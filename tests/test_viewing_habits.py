@@ -1,6 +1,7 @@
 """Streaks, rewatches, tastes and rankings on small made-up logs, with results worked out by hand."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,3 +118,21 @@ def test_all_users_are_ranked_as_one_profile(spark):
     assert sorted(rows(got), key=repr) == sorted([
         ("directors", 1, "Dee", None, None, 4, 4.0), ("directors", 2, "Eve", None, None, 1, 2.0),
         ("above_mean", 1, None, "A", 2000, None, 1.0), ("below_mean", 1, None, "B", None, None, -2.0), ("gems", 1, None, "G", 2000, None, 8.0)], key=repr)
+
+
+def test_unseen_films_are_listed_once_and_never_shuffled(spark):
+    people = spark.createDataFrame([(1, "director", 1, "Ann"), (1, "director", 2, "Bob"), (1, "cast", 1, "Cy"), (2, "director", 1, "Bob")],
+                                   "user_id long, role string, rank int, name string")
+    crew = spark.createDataFrame([("Both", 2000, "Bob"), ("Both", 2000, "Ann"), ("Both", 2000, "Ann"), ("Undated", None, "Ann"), ("Seen", None, "Bob"),
+                                  ("Seen", 1999, "Bob"), ("Other", 2001, "Cy"), ("Nameless", 2001, None)], "movie_title string, release_year int, name string")
+    films = crew.select("movie_title", "release_year").distinct().withColumn("vote_average", F.col("release_year") / 1000)
+    log = "user_id long, movie_title string, release_year int"
+    watched = spark.createDataFrame([(1, "Seen", None), (1, "Seen", None), (2, "Both", 2000), (2, None, 2000)], log)
+    watchlist = spark.createDataFrame([(1, "Undated", None), (1, "Undated", None), (2, "Undated", None), (1, "Seen", None)], log)
+    got = rankings.unseen_by_directors(people, crew, watched, watchlist, films)
+    assert sorted(rows(got), key=repr) == [
+        (1, "Both", 2000, "Ann", 1, 2.0, False), (1, "Seen", 1999, "Bob", 2, 1.999, False), (1, "Undated", None, "Ann", 1, None, True),
+        (2, "Seen", 1999, "Bob", 1, 1.999, False), (2, "Seen", None, "Bob", 1, None, False)]
+    # Users' directors meet the directors' films in the last join, and nothing is exchanged after it.
+    steps = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line or "Aggregate" in line]
+    assert re.search(r"\(name#\d+ = name#\d+\)", steps[0]) and "user_id" not in steps[0]
