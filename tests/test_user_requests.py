@@ -1,6 +1,7 @@
 """Data handed to users and repaired film keys, on small made-up tables."""
 
 import datetime as dt
+import glob
 import json
 import os
 
@@ -43,6 +44,9 @@ def test_each_user_gets_all_rows_in_separate_files(spark, stored, tmp_path):
         assert any(v["film_name"] == ' Say "hi"\r\n now ' for v in watched)
     folder = handover.write_user_data(spark, stored, read_table(spark, stored, "exports"), target)
     assert {f for f in os.listdir(folder) if f.startswith("user_id")} == {"user_id=7", "user_id=8"}
+    for user in (7, 8):  # one file for all tables
+        lines = [json.loads(line) for f in glob.glob(f"{folder}/user_id={user}/**/*.txt", recursive=True) for line in open(f)]
+        assert len(glob.glob(f"{folder}/user_id={user}/*.txt")) == 1 and {row["user_id"] for line in lines for row in line.values()} == {user}
     nobody = spark.createDataFrame([(404,)], "user_id long")
     assert handover.export_user_data(spark, stored, nobody, target).count() == 0
 
