@@ -55,6 +55,20 @@ def test_damaged_export_file_gives_no_rows(spark, tmp_path):
     assert {r.export_id: r["count"] for r in counts} == {0: 60_000}
 
 
+def test_export_paths_are_taken_apart_once_per_file(spark, tmp_path):
+    folder = "filmlog-a+b c%20d-é"
+    (tmp_path / folder / "likes").mkdir(parents=True)
+    for file in ("watched.csv", "likes/films.csv"):
+        (tmp_path / folder / file).write_text('Date,Name,Year,URI\n2024-01-01,"Two\nlines",1999,x\n')
+    exports = spark.createDataFrame([(1, 5, folder, ["watched.csv", "likes/films.csv", "ratings.csv"])],
+                                    "export_id long, user_id long, export_path string, files array<string>")
+    tables = raw_log_tables(spark, exports, str(tmp_path))
+    assert [tuple(r) for r in tables["watch_log"].collect()] == [(5, 1, "2024-01-01", "Two\nlines", "1999", "x")]
+    assert tables["like_log"].count() == 1 and tables["rating_log"].count() == 0
+    plan = tables["watch_log"]._jdf.queryExecution().optimizedPlan().toString()
+    assert "decode" not in plan and "regexp" not in plan
+
+
 def test_dashboard_of_one_user_shows_only_that_user(spark, data_dir):
     small = f"{data_dir}/sf0.001"
     user = dashboard.top_genres(spark, small).first()["user_id"]
