@@ -8,7 +8,8 @@ from filmlake.functions.parsing import is_json_object
 from filmlake.operators.activity import rating_correlation
 from filmlake.operators.marts import mart_rating_stats
 from filmlake.plans import dashboard
-from filmlake.sources.exports import raw_log_tables
+from filmlake.schemas import EXPORT_FILES
+from filmlake.sources.exports import raw_log_tables, scan_exports
 
 
 def test_json_object_needs_to_be_the_only_value(spark):
@@ -69,6 +70,17 @@ def test_export_paths_are_taken_apart_once_per_file(spark, tmp_path):
     assert "decode" not in plan and "regexp" not in plan
 
 
+def test_export_report_checks_all_files_in_one_scan(spark, tmp_path):
+    (tmp_path / "one").mkdir()
+    (tmp_path / "one" / "watched.csv").write_text("Date,Name,Year,URI\n2024-01-01,A,1999,x\n")
+    exports = spark.createDataFrame([(1, 5, "one", ["watched.csv"])], "export_id long, user_id long, export_path string, files array<string>")
+    report = scan_exports(spark, exports, str(tmp_path))
+    assert {(r.file, r.present, r.n_rows) for r in report.collect()} == {(f, f == "watched.csv", int(f == "watched.csv")) for f in EXPORT_FILES}
+    # Whether files can be read is known by now; only the five logs are still to be scanned.
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "] csv" in plan and "] text" not in plan
+
+
 def test_dashboard_of_one_user_shows_only_that_user(spark, data_dir):
     small = f"{data_dir}/sf0.001"
     user = dashboard.top_genres(spark, small).first()["user_id"]
