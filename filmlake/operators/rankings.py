@@ -18,6 +18,10 @@ from filmlake.operators.marts import HIGHER, LOWER
 from filmlake.schemas import FILM_KEY
 
 
+# Users' films are dealt to this many times the usual number of partitions, since they unfold to many credits there.
+PARTS_OF_CREDITS = 4
+
+
 def top_k(df: DataFrame, k: int, order: list[Column], by: list[str] | None = None) -> DataFrame:
     """The first k rows per group in `order`, numbered `rank` = 1..k."""
     by = list(by if by is not None else ["user_id"])
@@ -40,28 +44,36 @@ def user_films(watched: DataFrame, ratings: DataFrame, watchlist: DataFrame) ->
     return watched.select(*cols).unionByName(ratings.select(*cols)).unionByName(watchlist.select(*cols)).distinct()
 
 
-def rated_people(people: DataFrame, films: DataFrame, ratings: DataFrame, keys: list[str]) -> DataFrame:
+def rated_people(people: DataFrame, films: DataFrame, ratings: DataFrame, keys: list[str], one_profile: bool = False) -> DataFrame:
     """Credits `n` and `mean_rating` per user and `keys` (columns of the bridge rows `people`)
     among the user's films, each credit paired with the user's ratings of the film.
 
     Ratings are summarised per (user, film) first, so a film rated many times
     adds a count and a sum instead of repeating the credit rows: n = sum of
     max(1, ratings of the film), mean = sum of ratings / number of ratings.
+
+    A film's credits stay one list until each user's films are together.  Unfolded
+    before, they would fill every task with sums of all users.  The films of
+    `one_profile` stay spread over the tasks.
     """
     rsum = ratings.groupBy("user_id", *FILM_KEY).agg(
         F.count(F.lit(1)).alias("r_rows"), F.count("rating_value").alias("r_known"),
         F.sum("rating_value").alias("r_sum"))
     weighted = join_nullsafe(films, rsum, ["user_id", *FILM_KEY], "left")
-    credits = join_nullsafe(weighted, people.select(*FILM_KEY, *keys), FILM_KEY).filter(F.col("name").isNotNull())
+    credited = people.filter(F.col("name").isNotNull()).groupBy(*FILM_KEY).agg(F.collect_list(F.struct(*keys)).alias("credited"))
+    found = join_nullsafe(weighted, credited, FILM_KEY).select("user_id", "r_rows", "r_known", "r_sum", "credited")
+    if not one_profile:
+        found = found.repartition(PARTS_OF_CREDITS * int(films.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
+    credits = found.select("*", F.inline("credited")).drop("credited")
     return credits.groupBy("user_id", *keys).agg(
         F.sum(F.coalesce("r_rows", F.lit(1))).alias("n"),
         F.try_divide(F.sum("r_sum"), F.sum("r_known")).alias("mean_rating"))
 
 
-def top_people(people: DataFrame, films: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
+def top_people(people: DataFrame, films: DataFrame, ratings: DataFrame, k: int, one_profile: bool = False) -> DataFrame:
     """People (crew or cast bridge rows) with the most credits among each user's films."""
-    return top_k(rated_people(people, films, ratings, ["name"]), k, [F.col("n").desc(), F.col("name").asc()]) \
-        .select("user_id", "rank", "name", "n", "mean_rating")
+    counted = rated_people(people, films, ratings, ["name"], one_profile)
+    return top_k(counted, k, [F.col("n").desc(), F.col("name").asc()]).select("user_id", "rank", "name", "n", "mean_rating")
 
 
 def people_by_rating(crew: DataFrame, cast: DataFrame, watched: DataFrame, ratings: DataFrame,
@@ -147,7 +159,8 @@ def one_profile_rankings(crew: DataFrame, cast: DataFrame, films: DataFrame, rat
     def once(rows: DataFrame, value: str) -> DataFrame:
         return as_one_profile(rows).dropDuplicates([*FILM_KEY, value])
 
-    people = {"directors": top_people(crew, films, ratings, 25), "cast": top_people(cast, films, ratings, 50)}
+    people = {"directors": top_people(crew, films, ratings, 25, one_profile=True),
+              "cast": top_people(cast, films, ratings, 50, one_profile=True)}
     entries = {"above_mean": (top_vs_mean(once(stats, "rating_diff"), above=True), "rating_diff"),
                "below_mean": (top_vs_mean(once(stats, "rating_diff"), above=False), "rating_diff"),
                "gems": (watchlist_gems(once(watchlist_mart, "vote_average")), "vote_average")}

@@ -136,3 +136,15 @@ def test_unseen_films_are_listed_once_and_never_shuffled(spark):
     # Users' directors meet the directors' films in the last join, and nothing is exchanged after it.
     steps = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line or "Aggregate" in line]
     assert re.search(r"\(name#\d+ = name#\d+\)", steps[0]) and "user_id" not in steps[0]
+
+
+def test_credits_are_unfolded_where_a_users_films_are_together(spark):
+    cast = spark.createDataFrame([("A", None, "Ann"), ("A", None, "Ann"), ("A", None, None), ("B", 2000, "Ann"), ("B", 2000, "Bob")],
+                                 "movie_title string, release_year int, name string")
+    films = spark.createDataFrame([(1, "A", None), (1, "B", 2000), (2, "B", 2000), (3, "C", 1)], "user_id long, movie_title string, release_year int")
+    ratings = spark.createDataFrame([(1, None, "A", None, 4.0), (1, None, "A", None, 2.0), (2, None, "B", 2000, None)], RATINGS)
+    top = {one: rankings.top_people(cast, films, ratings, 1, one_profile=one) for one in (False, True)}
+    assert all(sorted(rows(t)) == [(1, 1, "Ann", 5, 3.0), (2, 1, "Ann", 1, None)] for t in top.values())
+    plan = top[False]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("RepartitionByExpression [user_id")
+    assert "RepartitionByExpression" not in top[True]._jdf.queryExecution().optimizedPlan().toString()
