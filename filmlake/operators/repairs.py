@@ -42,8 +42,11 @@ def repair_report(found: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def with_film_keys(log: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a log under the chosen name and year; rows without a film page stay as they are."""
-    chosen = keys.select("film_uri", F.struct(*FILM_KEY).alias("chosen_key"))
+    """The rows of a log under the chosen name and year; rows without a film page stay as they are.
+
+    The keys are looked up in hash tables, since sorting the log with all its texts takes much memory.
+    """
+    chosen = keys.select("film_uri", F.struct(*FILM_KEY).alias("chosen_key")).hint("shuffle_hash")
     known = F.col("chosen_key").isNotNull()
     values = {"film_name": F.when(known, F.col("chosen_key.movie_title")).otherwise(F.col("film_name")),
               "film_year": F.when(known, F.col("chosen_key.release_year").cast("string")).otherwise(F.col("film_year"))}

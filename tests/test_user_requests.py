@@ -8,6 +8,7 @@ import os
 import pytest
 
 from filmlake.operators.community import liked_together, similar_films
+from filmlake.operators.repairs import with_film_keys
 from filmlake.plans import handover, staging
 from filmlake.schemas import EXPORTS_SCHEMA, LOG_TABLES
 from filmlake.sources.tables import read_table, table_path
@@ -62,6 +63,15 @@ def test_repaired_logs_need_no_second_repair(spark, stored, tmp_path):
         assert sorted(map(repr, before.collect())) == sorted(map(repr, after.collect()))
 
 
+def test_logs_are_not_sorted_to_repair_them(spark, stored):
+    log = read_table(spark, stored, "watch_log")
+    keys = spark.createDataFrame([("f1", "Named", 1999)], "film_uri string, movie_title string, release_year int")
+    repaired = with_film_keys(log, keys)
+    assert {(r.film_uri, r.film_name, r.film_year) for r in repaired.collect()} == {("f1", "Named", "1999"), ("f2", "Other", "2001")}
+    plan = repaired._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
 def test_likes_of_busy_users_are_paired_in_several_groups(spark):
     likes = spark.createDataFrame([(u, f) for u in range(3) for f in range(40) if f % (u + 1) == 0], "user_id long, film long")
     whole, split = (sorted(map(tuple, liked_together(likes, n).collect())) for n in (500, 7))
