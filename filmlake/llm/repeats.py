@@ -14,7 +14,9 @@ a depth of 50 bytes, with a difference cover to keep the sort small:
 
 Names travel in blocks, one per slice of texts and range of names, so a shuffled
 name costs four bytes in step 2 and seven in step 3.  Ranges grow in number with
-the input; a passage that many documents share adds one name per document.
+the input, and slices in size with the ranges, so that blocks stay large.  Marks
+go back in the same blocks and become one row per document there; a passage that
+many documents share adds one name per document.
 Exact copies of a whole text are found by its digest and skip step 3.
 
 Defined results: null and empty texts have nothing to remove; rows without a
@@ -40,13 +42,16 @@ LENGTH = 50
 PERIOD = 21
 COVER = (3, 6, 7, 12, 14)
 PREFIX = LENGTH - PERIOD + 1
-SLICE_BYTES = 2 << 20
+BLOCK_NAMES = 16 << 10
+# A slice is sorted in memory, whatever the number of ranges.
+SLICE_NAMES = 2 << 20
 RANGE_BYTES = 16 << 20
 # Bytes sent of an 8-byte name of 50 bytes of text: its range already tells the first one, given 256 ranges.
 STRING_NAME_BYTES = 7
 
-NAMED = "span int, docs binary, crcs binary, counts binary, names binary"
-MARKED = "doc_id long, crc long, span int, marks binary"
+NAMED = "slice long, span int, docs binary, crcs binary, counts binary, names binary"
+MARKED = "slice long, span int, docs binary, crcs binary, sizes binary, marks binary"
+FOUND = "doc_id long, crc long, spans binary, marks binary"
 # A text is told from others under its id by its checksum.
 TEXT_KEY = ["doc_id", "crc"]
 
@@ -61,6 +66,17 @@ def _spans(names: np.ndarray, n_spans: int) -> np.ndarray:
     return ((names >> np.uint64(32)) * np.uint64(n_spans) >> np.uint64(32)).astype(np.int32)
 
 
+def _runs(begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indexes of several runs, one run after the other."""
+    return np.repeat(begins - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+def _packed(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes that each run of `counts` bits takes when it begins with a new byte, and the place of every bit."""
+    sizes = (counts + 7) // 8
+    return sizes, _runs(8 * (np.cumsum(sizes) - sizes), counts)
+
+
 def _send(rows: list[tuple[int, int, np.ndarray]], n_spans: int, width: int) -> pd.DataFrame:
     """Names of a slice of documents, dealt by range, each document's in order of place."""
     names = np.concatenate([n for *_, n in rows])
@@ -70,13 +86,15 @@ def _send(rows: list[tuple[int, int, np.ndarray]], n_spans: int, width: int) ->
     ends = np.searchsorted(span[order], np.arange(n_spans + 1))
     ids, crcs = np.array([d for d, *_ in rows], "<i8"), np.array([c for _, c, _ in rows], "<u4")
     low = np.ascontiguousarray(names.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :width]
+    # Named by its documents, a slice keeps its name when a task is run again.
+    name = int.from_bytes(hashlib.blake2b(ids.tobytes() + crcs.tobytes(), digest_size=8).digest(), "little", signed=True)
     out = []
     for s in range(n_spans):
         part = order[ends[s]:ends[s + 1]]
         if len(part):
             held, counts = np.unique(owner[part], return_counts=True)
-            out.append((s, ids[held].tobytes(), crcs[held].tobytes(), counts.astype("<i4").tobytes(), low[part].tobytes()))
-    return pd.DataFrame(out, columns=["span", "docs", "crcs", "counts", "names"])
+            out.append((name, s, ids[held].tobytes(), crcs[held].tobytes(), counts.astype("<i4").tobytes(), low[part].tobytes()))
+    return pd.DataFrame(out, columns=["slice", "span", "docs", "crcs", "counts", "names"])
 
 
 def _comparer(width: int, earlier_only: bool) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
@@ -98,21 +116,45 @@ def _comparer(width: int, earlier_only: bool) -> Callable[[tuple, pd.DataFrame],
         marks[order] = (owner[order] > first if earlier_only
                         else np.repeat(np.maximum.reduceat(owner[order], begins), sizes) > first)
         ends = np.cumsum(counts)
-        any_mark = np.add.reduceat(marks, np.concatenate([[0], ends[:-1]])) > 0
-        rows = [(docs[i], crcs[i], key[0], np.packbits(marks[ends[i] - counts[i]:ends[i]]).tobytes()) for i in np.flatnonzero(any_mark)]
-        return pd.DataFrame(rows, columns=[*TEXT_KEY, "span", "marks"])
+        held = np.flatnonzero(np.add.reduceat(marks, ends - counts) > 0)
+        sizes, places = _packed(counts[held])
+        bits = np.zeros(8 * sizes.sum(), bool)
+        bits[places] = marks[_runs(ends[held] - counts[held], counts[held])]
+        packed, byte_ends = np.packbits(bits), np.append(0, np.cumsum(sizes))
+        cuts = np.searchsorted(held, np.append(0, np.cumsum([len(c) // 4 for c in sent["counts"]])))
+        rows = [(name, key[0], docs[held[a:b]].tobytes(), crcs[held[a:b]].tobytes(), sizes[a:b].astype("<i4").tobytes(),
+                 packed[byte_ends[a]:byte_ends[b]].tobytes())
+                for name, a, b in zip(sent["slice"], cuts[:-1], cuts[1:], strict=True) if a < b]
+        return pd.DataFrame(rows, columns=["slice", "span", "docs", "crcs", "sizes", "marks"])
 
     return compare
 
 
-def _marked(names: np.ndarray, n_spans: int, marks: list) -> np.ndarray:
+def _by_document(blocks: pd.DataFrame) -> pd.DataFrame:
+    """The marks of a slice, one row per document with the ranges that hold marks and their bits."""
+    docs = np.frombuffer(b"".join(blocks["docs"]), "<i8")
+    crcs = np.frombuffer(b"".join(blocks["crcs"]), "<u4")
+    sizes = np.frombuffer(b"".join(blocks["sizes"]), "<i4").astype(np.int64)
+    spans = np.repeat(blocks["span"].to_numpy("<i4"), [len(s) // 4 for s in blocks["sizes"]])
+    order = np.lexsort((spans, crcs, docs))
+    marks = np.frombuffer(b"".join(blocks["marks"]), np.uint8)[_runs((np.cumsum(sizes) - sizes)[order], sizes[order])]
+    docs, crcs, spans, byte_ends = docs[order], crcs[order], spans[order], np.append(0, np.cumsum(sizes[order]))
+    cuts = np.flatnonzero(np.concatenate([[True], (docs[1:] != docs[:-1]) | (crcs[1:] != crcs[:-1]), [True]]))
+    rows = [(docs[a], crcs[a], spans[a:b].tobytes(), marks[byte_ends[a]:byte_ends[b]].tobytes())
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return pd.DataFrame(rows, columns=[*TEXT_KEY, "spans", "marks"])
+
+
+def _marked(names: np.ndarray, n_spans: int, found: list) -> np.ndarray:
     """Which of a document's names were marked, put back in order of place."""
     result, span = np.zeros(len(names), bool), _spans(names, n_spans)
     order = np.argsort(span, kind="stable")
     ends = np.searchsorted(span[order], np.arange(n_spans + 1))
-    for m in marks:
-        part = order[ends[m["span"]]:ends[m["span"] + 1]]
-        result[part] = np.unpackbits(np.frombuffer(m["marks"], np.uint8), count=len(part)).astype(bool)
+    for f in found:
+        held = np.frombuffer(f["spans"], "<i4")
+        counts = ends[held + 1] - ends[held]
+        bits = np.unpackbits(np.frombuffer(f["marks"], np.uint8)).astype(bool)
+        result[order[_runs(ends[held], counts)]] |= bits[_packed(counts)[1]]
     return result
 
 
@@ -131,6 +173,8 @@ def _candidates(data: bytes, n_spans: int, marks: list) -> np.ndarray:
 
 
 def _name(frame: DataFrame, names_of: Callable[[bytes, object], np.ndarray], n_spans: int, width: int) -> DataFrame:
+    most = min(SLICE_NAMES, BLOCK_NAMES * n_spans)
+
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows, size = [], 0
         for batch in batches:
@@ -139,8 +183,8 @@ def _name(frame: DataFrame, names_of: Callable[[bytes, object], np.ndarray], n_s
                 data = text.encode("utf-8", "replace")
                 if len(names := names_of(data, found)):
                     rows.append((doc_id, crc, names))
-                    size += len(data)
-                if size >= SLICE_BYTES:
+                    size += len(names)
+                if size >= most:
                     yield _send(rows, n_spans, width)
                     rows, size = [], 0
         if rows:
@@ -149,6 +193,12 @@ def _name(frame: DataFrame, names_of: Callable[[bytes, object], np.ndarray], n_s
     return map_batches(frame, send, NAMED)
 
 
+def _compared(named: DataFrame, width: int, earlier_only: bool) -> DataFrame:
+    """One row of marks per document, or a few where equal texts or a task run again came in several slices."""
+    marked = named.groupBy("span").applyInPandas(_comparer(width, earlier_only), MARKED)
+    return marked.groupBy("slice").applyInPandas(_by_document, FOUND)
+
+
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """Per document: `n_bytes`, `n_removed`, `n_spans` (removed runs) and the `kept` bytes' digest and text."""
     spark = documents.sparkSession
@@ -161,18 +211,16 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     copies = sizes.join(firsts, "sha").filter("doc_id > first_id and n_bytes >= 50").select(*TEXT_KEY).distinct()
 
     known = every.filter("doc_id is not null")
-    samples = stored(_name(known, lambda data, _: _sample_names(data), n_spans, 4).groupBy("span")
-                     .applyInPandas(_comparer(4, False), MARKED), f"{root}/samples")
-    found = (samples.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("span", "marks")).alias("found"))
+    samples = stored(_compared(_name(known, lambda data, _: _sample_names(data), n_spans, 4), 4, False), f"{root}/samples")
+    found = (samples.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("spans", "marks")).alias("found"))
              .join(copies, TEXT_KEY, "left_anti"))
     shared = stored(known.join(found, TEXT_KEY), f"{root}/shared")
 
     def string_names(data: bytes, marks: list) -> np.ndarray:
         return polynomial_hashes(data, _candidates(data, n_spans, marks), LENGTH)
 
-    strings = stored(_name(shared, string_names, n_spans, STRING_NAME_BYTES).groupBy("span")
-                     .applyInPandas(_comparer(STRING_NAME_BYTES, True), MARKED), f"{root}/strings")
-    repeated = strings.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("span", "marks")).alias("repeated"))
+    strings = stored(_compared(_name(shared, string_names, n_spans, STRING_NAME_BYTES), STRING_NAME_BYTES, True), f"{root}/strings")
+    repeated = strings.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("spans", "marks")).alias("repeated"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -124,6 +124,21 @@ def test_repeated_passages_equal_a_plain_scan(documents, corpus):
         assert (rows[i].n_bytes, rows[i].n_removed, rows[i].kept_sha256) == (len(data), len(gone), hashlib.sha256(kept).hexdigest()), i
 
 
+def test_marks_take_one_row_per_document_however_many_ranges(spark, documents, corpus, monkeypatch):
+    expected = {tuple(r) for r in repeats.remove_repeats(documents).drop("kept").collect()}
+    written, store = {}, repeats.stored
+
+    def recorded(frame, path):
+        written[path.rpartition("/")[2]] = saved = store(frame, path)
+        return saved
+
+    monkeypatch.setattr(repeats, "RANGE_BYTES", 500)
+    monkeypatch.setattr(repeats, "stored", recorded)
+    assert {tuple(r) for r in repeats.remove_repeats(documents).drop("kept").collect()} == expected
+    for step in ("samples", "strings"):
+        assert 0 < written[step].count() <= len(corpus)
+
+
 def test_texts_under_one_id_are_cut_apart(spark):
     r = random.Random(21)
     a, b, c = prose(r, 40), prose(r, 50), prose(r, 60)
