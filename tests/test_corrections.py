@@ -9,6 +9,7 @@ from filmlake.operators.activity import rating_correlation
 from filmlake.operators.marts import mart_rating_stats
 from filmlake.plans import dashboard
 from filmlake.schemas import EXPORT_FILES
+from filmlake.sources import exports as exports_source
 from filmlake.sources.exports import raw_log_tables, scan_exports
 
 
@@ -81,6 +82,19 @@ def test_export_report_checks_all_files_in_one_scan(spark, tmp_path):
     assert "] csv" in plan and "] text" not in plan
 
 
+def test_export_rows_are_counted_in_one_scan(spark, tmp_path, monkeypatch):
+    (tmp_path / "one" / "likes").mkdir(parents=True)
+    (tmp_path / "one" / "likes" / "films.csv").write_text('Date,Name,Year,URI\n2024-01-01,"Two\nlines",1999,x\n')
+    (tmp_path / "one" / "ratings.csv").write_text("Date,Name,Year,URI,Rating\n" + "2024-01-01,A,1999,x,4\n" * 30)
+    exports = spark.createDataFrame([(1, 5, "one", ["ratings.csv", "likes/films.csv"])], "export_id long, user_id long, export_path string, files array<string>")
+    # Small files are checked whole, larger ones by line.
+    for limit in (exports_source.SMALL_FILE, 100):
+        monkeypatch.setattr(exports_source, "SMALL_FILE", limit)
+        report = scan_exports(spark, exports, str(tmp_path))
+        assert {r.file: r.n_rows for r in report.collect() if r.present} == {"ratings.csv": 30, "likes/films.csv": 1}
+        assert report._jdf.queryExecution().optimizedPlan().toString().count("] csv") == 1
+
+
 def test_dashboard_of_one_user_shows_only_that_user(spark, data_dir):
     small = f"{data_dir}/sf0.001"
     user = dashboard.top_genres(spark, small).first()["user_id"]
