@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from filmlake.operators import picker
 from filmlake.plans import build, catalog, dashboard, enrich, picker as picker_jobs, staging
+from filmlake.plans.context import FilmData
 from filmlake.schemas import EXPORTS_SCHEMA, FILM_DOCS_SCHEMA
 from filmlake.sources import marts as mart_store
 from filmlake.sources import metadata
@@ -286,3 +287,12 @@ def test_kpi_by_user_year_equals_year_filtered_figures(spark, small_dir):
             if (row.user_id, year) in got:
                 assert tuple(got[(row.user_id, year)])[2:] == tuple(row)[1:]
     assert (20, 2023) in got and (20, 2024) in got and (30, 2024) not in got
+
+
+def test_panels_of_all_users_share_the_joined_films(spark, small_dir, tmp_path):
+    panels = dashboard.dashboard_panels(FilmData(spark, small_dir), folder=str(tmp_path))
+    for name in ("top_genres", "country_counts", "user_vs_community", "popularity_vs_rating", "decade_stats"):
+        assert "Join" not in panels[name]._jdf.queryExecution().optimizedPlan().toString(), name
+    for name in ("top_genres", "country_counts", "user_vs_community", "popularity_vs_rating", "release_year_counts"):
+        alone = getattr(dashboard, name)(spark, small_dir)
+        assert alone.count() > 0 and panels[name].select(*alone.columns).exceptAll(alone).count() == 0 == alone.exceptAll(panels[name].select(*alone.columns)).count()
