@@ -10,10 +10,10 @@ average: pairs at the threshold keep meeting, less similar ones thin out.
 
 Comparison goes in two steps.  First every class meets the smallest one of its
 node.  Then classes that are not connected yet are compared with each other in
-blocks: sketches tell which classes have a possible partner, and the full sets
-of these decide.  A block only reports as many links as connect its classes, so
-a group of n near copies gives about n links, and pairs just below the threshold
-give none.
+blocks: sketches tell which classes are possible partners, and the full sets of
+these decide, once for partners that meet in several trees.  Only as many links
+are reported as connect the classes, so a group of n near copies gives about n
+links, and pairs just below the threshold give none.
 
 Defined results: texts without words are linked with nothing and kept; rows with
 a null `doc_id` or a repeated one are each judged by their own text; an empty
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from filmlake.llm import shingles
 from filmlake.llm.components import components
-from filmlake.llm.documents import map_batches, texts
+from filmlake.llm.documents import map_batches, stored, texts
 from filmlake.session import work_dir
 
 
@@ -41,6 +41,8 @@ SUBTREES = 3
 DEEPEST = 12
 # Shingles whose occurrence in the sets of a block is counted at once.
 COLUMNS = 2048
+# Bits that mark wanted documents by the hash of their id, 64 to a row.
+MARKS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -118,13 +120,11 @@ def _branch(members: DataFrame, rule: Similarity, level: int) -> DataFrame:
 
 def _nodes(reps: DataFrame, rule: Similarity, root: str) -> DataFrame:
     """Members of all nodes that are small enough, each with the node's smallest member."""
-    spark = reps.sparkSession
     level, members, found = 0, _branch(reps, rule, 0), None
     while True:
         first = members.groupBy("node").agg(F.min(F.struct("rep", "short")).alias("first"), F.count("*").alias("n"),
                                             F.sum("size").alias("shingles")).filter("n > 1")
-        members.join(first, "node").write.parquet(f"{root}/nodes-{level}")
-        here = spark.read.parquet(f"{root}/nodes-{level}")
+        here = stored(members.join(first, "node"), f"{root}/nodes-{level}")
         # Past this depth what still agrees is alike throughout; blocks compare any size.
         small = here.filter(F.col("n") <= rule.small_node) if level < DEEPEST else here
         found = small if found is None else found.unionByName(small)
@@ -146,6 +146,19 @@ def _alike(pairs: DataFrame, rule: Similarity) -> DataFrame:
     return map_batches(pairs, keep, "a long, b long").distinct()
 
 
+def texts_near(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """The texts with a `doc_id` in `ids` and a few others, which a join by `doc_id` has to drop.
+
+    Only marks for the hashes of the ids are broadcast, at most `MARKS` bits, so
+    that join need not shuffle all texts and no task holds all ids.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    place, bit = F.shiftright("mark", 6).alias("place"), F.expr("shiftleft(1L, int(mark & 63))")
+    marked = ids.select(mark.alias("mark")).groupBy(place).agg(F.bit_or(bit).alias("bits"))
+    return (texts(documents).withColumn("mark", mark).withColumn("place", place).join(F.broadcast(marked), "place")
+            .filter(F.col("bits").bitwiseAND(bit) != 0).select("doc_id", "text"))
+
+
 def confirm(pairs: DataFrame, documents: DataFrame, rule: Similarity) -> DataFrame:
     """The pairs (`a`, `b`) whose full shingle sets are similar enough."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,17 +173,17 @@ def confirm(pairs: DataFrame, documents: DataFrame, rule: Similarity) -> DataFra
                 linked.append(100 * common >= rule.percent * (len(left) + len(right) - common))
             yield batch.loc[np.array(linked, bool), ["a", "b"]]
 
-    every = texts(documents)
+    every = texts_near(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), documents)
     with_b = pairs.join(every.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
     both = with_b.join(every.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
     return map_batches(both.select("a", "b", "text_a", "text_b"), compare, "a long, b long").distinct()
 
 
 def _blocks(nodes: DataFrame, groups: DataFrame, rule: Similarity) -> DataFrame:
-    """Classes with a possible partner that they are not connected with, by the pair of blocks where they meet.
+    """Classes with a possible partner that they are not connected with, each `meeting` holding those that partners join.
 
     A node is cut into blocks by number and length of its texts; every two blocks
-    meet once.
+    meet once.  Meetings of the same classes in several nodes are one.
     """
     tagged = (nodes.select("node", "rep", "short", "n", "shingles").join(groups, F.col("rep") == F.col("node_id"), "left")
               .select("node", "rep", "short", "n", "shingles", F.coalesce("component", "rep").alias("component")))
@@ -180,26 +193,30 @@ def _blocks(nodes: DataFrame, groups: DataFrame, rule: Similarity) -> DataFrame:
              .withColumn("own", F.pmod(F.xxhash64("rep"), n_blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
              .groupBy("node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-             .agg(F.collect_list(F.struct("rep", "component", F.col("own").alias("block"), "short")).alias("members"))
-             .select(F.xxhash64("node", "low", "high").alias("meeting"), "members"))
+             .agg(F.sort_array(F.collect_list(F.struct("rep", "component", (F.col("own") > F.col("other")).cast("long").alias("block"), "short")))
+                  .alias("members")).select("members"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for meeting, members in zip(batch["meeting"], batch["members"], strict=True):
+            for members in batch["members"]:
                 rep, group, block = (np.array([m[c] for m in members], np.int64) for c in ("rep", "component", "block"))
                 short = np.frombuffer(b"".join(m["short"] for m in members), np.uint8).reshape(len(rep), -1)
                 across = block.min() != block.max()
-                partner = np.zeros(len(rep), bool)
+                joined = np.arange(len(rep))
                 for i in range(len(rep) - 1):
                     same = (short[i + 1:] == short[i]).sum(axis=1)
                     hit = (same >= rule.least_matches) & (group[i + 1:] != group[i])
                     if across:
                         hit &= block[i + 1:] != block[i]
-                    partner[i] |= hit.any()
-                    partner[i + 1:] |= hit
-                yield pd.DataFrame({"meeting": meeting, "rep": rep, "component": group, "block": block})[partner]
+                    if hit.any():
+                        joined[np.isin(joined, joined[i + 1:][hit])] = joined[i]
+                found = pd.DataFrame({"rep": rep, "component": group, "block": block})
+                for _, rows in found.groupby(joined):
+                    if len(rows) > 1:
+                        key = hashlib.blake2b(rows[["rep", "block"]].to_numpy().tobytes(), digest_size=16).digest()
+                        yield rows.assign(meeting=key)
 
-    return map_batches(dealt, compare, "meeting long, rep long, component long, block long")
+    return map_batches(dealt, compare, "meeting binary, rep long, component long, block long").distinct()
 
 
 def common_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -233,8 +250,6 @@ def connecting_links(rep: np.ndarray, group: np.ndarray, hits: np.ndarray, left:
 
 def _linked(blocks: DataFrame, documents: DataFrame, rule: Similarity, root: str) -> DataFrame:
     """Links (`a`, `b`) between the classes that meet in `blocks`, judged on their full shingle sets."""
-    spark = blocks.sparkSession
-
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"rep": batch["doc_id"], "shingles": [
@@ -252,33 +267,29 @@ def _linked(blocks: DataFrame, documents: DataFrame, rule: Similarity, root: str
         hits &= group[left][:, None] != group[right][None, :]
         return pd.DataFrame(connecting_links(rep, group, hits, left, right), columns=["a", "b"])
 
-    blocks.write.parquet(f"{root}/blocks")
-    stored = spark.read.parquet(f"{root}/blocks")
-    asked = stored.select(F.col("rep").alias("doc_id")).distinct()
-    map_batches(texts(documents).join(asked, "doc_id", "left_semi"), read, "rep long, shingles binary").write.parquet(f"{root}/sets")
-    return stored.join(spark.read.parquet(f"{root}/sets"), "rep").groupBy("meeting").applyInPandas(compare, "a long, b long").distinct()
+    meetings = stored(blocks, f"{root}/blocks")
+    asked = meetings.select(F.col("rep").alias("doc_id")).distinct()
+    sets = stored(map_batches(texts_near(asked, documents).join(asked, "doc_id", "left_semi"), read, "rep long, shingles binary"), f"{root}/sets")
+    return meetings.join(sets, "rep").groupBy("meeting").applyInPandas(compare, "a long, b long").distinct()
 
 
 def find_groups(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Per document `n_shingles`, its `component_id` (smallest `doc_id` reachable) and whether it is `kept`."""
-    spark = documents.sparkSession
-    root = work_dir(spark, "near-duplicates")
-    sketch_documents(documents, rule).write.parquet(f"{root}/sketches")
-    sketches = spark.read.parquet(f"{root}/sketches")
-    (sketches.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key")
-     .agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("m"))
-     .select("set_key", F.col("m.doc_id").alias("rep"), F.col("m.n_shingles").alias("size"), "m.sketch")
-     .write.parquet(f"{root}/classes"))
-    classes = spark.read.parquet(f"{root}/classes")
+    root = work_dir(documents.sparkSession, "near-duplicates")
+    sketches = stored(sketch_documents(documents, rule), f"{root}/sketches")
+    classes = stored(
+        sketches.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key")
+        .agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("m"))
+        .select("set_key", F.col("m.doc_id").alias("rep"), F.col("m.n_shingles").alias("size"), "m.sketch"), f"{root}/classes")
     nodes = _nodes(classes.select("rep", "size", "sketch"), rule, root)
 
     firsts = nodes.filter(F.col("first.rep") != F.col("rep")).select(
         F.col("first.rep").alias("a"), F.col("rep").alias("b"), F.col("first.short").alias("short_a"), F.col("short").alias("short_b"))
-    confirm(_alike(firsts, rule), documents, rule).write.parquet(f"{root}/links-first")
-    links = spark.read.parquet(f"{root}/links-first")
+    pairs = stored(_alike(firsts, rule), f"{root}/pairs")
+    links = stored(confirm(pairs, documents, rule), f"{root}/links-first")
     groups = components(links).withColumnRenamed("node", "node_id")
-    _linked(_blocks(nodes, groups, rule), documents, rule, root).write.parquet(f"{root}/links-rest")
-    groups = components(links.unionByName(spark.read.parquet(f"{root}/links-rest")))
+    rest = stored(_linked(_blocks(nodes, groups, rule), documents, rule, root), f"{root}/links-rest")
+    groups = components(links.unionByName(rest))
 
     of_class = classes.select("set_key", "rep").join(groups, F.col("rep") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "rep").alias("component"))

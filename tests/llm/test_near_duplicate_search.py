@@ -46,3 +46,19 @@ def test_links_just_above_the_threshold_are_found(spark, rule):
     assert close > 300
     found = near_duplicates.find_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), rule)
     assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
+
+
+def test_only_texts_near_the_wanted_ids_are_joined(spark):
+    documents = spark.range(5000).selectExpr("id as doc_id", "string(id) as text")
+    near = near_duplicates.texts_near(spark.createDataFrame([(7,), (7,), (4000,), (None,)], "doc_id long"), documents).collect()
+    assert {(7, "7"), (4000, "4000")} <= {tuple(r) for r in near}
+    assert len(near) < 50
+
+
+def test_classes_that_meet_in_several_nodes_are_compared_once(spark):
+    rule = Similarity()
+    alike, other = bytes(shingles.SKETCH), bytes([9]) * shingles.SKETCH
+    nodes = [(node, rep, short, 3, 30) for node in range(8) for rep, short in ((1, alike), (2, alike), (3, other))]
+    groups = spark.createDataFrame([], "node_id long, component long")
+    found = near_duplicates._blocks(spark.createDataFrame(nodes, "node long, rep long, short binary, n long, shingles long"), groups, rule)
+    assert sorted(r.rep for r in found.collect()) == [1, 2]
