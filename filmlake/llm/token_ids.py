@@ -2,8 +2,9 @@
 
 Byte-pair merges never cross the start of a white-space run, so a text may be
 cut there and each part encoded on its own.  Parts repeat, so their ids are kept
-between texts and tasks in caches of at most about `CACHED_PARTS` entries each.  Texts in
-which a cut could change the result, and tokenizer files of any other kind, are
+between texts and tasks in a cache of at most about `CACHED_PARTS` entries.  A new word
+goes straight to the library's merge model, without the closing punctuation.  Texts
+in which a cut could change the result, and tokenizer files of any other kind, are
 encoded whole.
 """
 
@@ -12,16 +13,33 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
-CACHED_PARTS = 1_000_000
-BLOCK_CHARS = 4_000_000
+CACHED_PARTS = 1_600_000
 # White space other than blank and line feed: texts with any are encoded whole.
 OTHER_SPACE = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-PARTS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+# Stands where a text is cut; one of the characters above, so no text that is cut holds it.
+CUT = "\x1f"
+LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
+# What may be cut off the start of a part: a line feed before anything but white space, or a word.
+# A character beyond Latin-1 after a word could belong to it.
+HEAD = re.compile(rf"\n(?=[^ \n])| ?[{LETTERS}]++(?![^\x00-\xff])")
+
+
+class Parts(dict[str, bytes]):
+    """The ids of parts, encoded when first looked up."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self[part] = self.encode(part)
+        return ids
 
 
 class Encoder:
@@ -34,95 +52,49 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         spec = json.loads(self.tokenizer.to_str())
         before, model = spec["pre_tokenizer"] or {}, spec["model"]
-        vocabulary = self.tokenizer.get_vocab()
         self.keeps_space = (spec["normalizer"] is None and before.get("type") == "ByteLevel"
                             and before.get("use_regex") and not before.get("add_prefix_space"))
         self.drops_space = model.get("end_of_word_suffix") == "</w>" and [
             n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])] == ["NFC", "Replace", "Lowercase"]
-        # Bytes that a token stands for, or whether it ends a word.
-        self.span = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
-        for token, i in vocabulary.items():
-            self.span[i] = token.endswith("</w>") if self.drops_space else len(token)
+        self.model = self.tokenizer.model
+        if self.keeps_space or self.drops_space:
+            # How the merge model spells each character of a word; ASCII letters stand for themselves.
+            spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
+            self.spelling = {ord(c): "".join(piece for piece, _ in spell(c)) for c in " " + LETTERS}
+            self.blank = self.spelling[ord(" ")]
+            self.stored = [struct.pack("<I", i) for i in range(max(self.tokenizer.get_vocab().values(), default=-1) + 1)]
         self.cached_parts = cached_parts
-        self.parts: dict[str, bytes] = {}
-        self.base: dict[str, bytes] = {}
+        self.parts = Parts(self._part)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text in turn."""
-        block: list[str] = []
-        chars = 0
         for text in texts:
-            block.append(text)
-            chars += len(text)
-            if chars >= BLOCK_CHARS:
-                yield from self._block(block)
-                block, chars = [], 0
-        yield from self._block(block)
-
-    def _block(self, texts: list[str]) -> Iterator[bytes]:
-        for cache in (self.parts, self.base):
-            if len(cache) > self.cached_parts:
-                cache.clear()
-        split = [self._split(t) for t in texts]
-        found = [None if parts is None else list(map(self.parts.get, parts)) for parts in split]
-        gaps = [[i for i, ids in enumerate(f) if ids is None] if f and None in f else () for f in found]
-        if missing := {parts[i] for parts, gap in zip(split, gaps, strict=True) for i in gap}:
-            self._learn(list(missing))
-        for text, parts, ids, gap in zip(texts, split, found, gaps, strict=True):
-            if ids is None:
-                yield self._whole([text])[0]
-                continue
-            for i in gap:
-                ids[i] = self.parts[parts[i]]
-            yield b"".join(ids)
+            if len(self.parts) > self.cached_parts:
+                self.parts.clear()
+            parts = self._split(text)
+            yield self._whole(text) if parts is None else b"".join(map(self.parts.__getitem__, parts))
 
     def _split(self, text: str) -> list[str] | None:
         if self.drops_space:
             return text.replace("\n", " ").split(" ")
         if not self.keeps_space or OTHER_SPACE.search(text):
             return None
-        return PARTS.findall(text)
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, parts: list[str]) -> None:
-        """Add parts to the cache, encoding each plain word without its closing punctuation once."""
-        plain: dict[str, tuple[str, str]] = {}
-        other = []
-        for part in parts:
-            word = part[:-1] if part[-1:] in (".", ",") else part
-            body = word.lstrip(" ") if self.keeps_space else word
-            if body.isalpha() and len(word) - len(body) <= 1 and max(body) <= "\xff":
-                plain[part] = (word.lower() if self.drops_space else word), part[len(word):]
-            else:
-                other.append(part)
-        for i in range(0, len(other), 10_000):
-            self.parts.update(zip(other[i:i + 10_000], self._whole(other[i:i + 10_000]), strict=True))
-        words = list({w for w, _ in plain.values()} - self.base.keys())
-        for i in range(0, len(words), 10_000):
-            self.base.update(self._words(words[i:i + 10_000]))
-        ends = {"": b"", ".": self._whole(["."])[0], ",": self._whole([","])[0]}
-        self.parts.update((part, self.base[word] + ends[end]) for part, (word, end) in plain.items())
-
-    def _words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of alphabetic words, encoded as one text and cut again at the words' ends."""
-        if self.drops_space:
-            ids = self._whole([" ".join(words)])[0]
-            ends = np.flatnonzero(self.span[np.frombuffer(ids, "<u4")]) + 1
-        else:
-            # A leading blank sets each word apart; words without one are encoded alone.
-            bare = [w for w in words if w[0] != " "]
-            done = dict(zip(bare, self._whole(bare), strict=True)) if bare else {}
-            words = [w for w in words if w[0] == " "]
-            if not words:
-                return done
-            ids = self._whole(["".join(words)])[0]
-            reached = np.cumsum(self.span[np.frombuffer(ids, "<u4")])
-            ends = np.searchsorted(reached, np.cumsum([len(w.encode()) for w in words])) + 1
-        starts = [0, *ends[:-1].tolist()]
-        cut = {w: ids[4 * a:4 * b] for w, a, b in zip(words, starts, ends.tolist(), strict=True)}
-        return cut if self.drops_space else done | cut
+        marked = text.replace(" ", CUT + " ").replace("\n", CUT + "\n")
+        return marked.replace(" " + CUT, " ").replace("\n" + CUT, "\n").split(CUT)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def _part(self, part: str) -> bytes:
+        head = HEAD.match(part)
+        if not head:
+            return self._whole(part)
+        if head.end() < len(part):
+            return self.parts[head[0]] + self.parts[part[head.end():]]
+        if self.drops_space and part != (lower := part.lower()):
+            return self.parts[lower]
+        word = part.replace(" ", self.blank) if part.isascii() else part.translate(self.spelling)
+        return b"".join([self.stored[token.id] for token in self.model.tokenize(word)])
 
 
 @lru_cache(maxsize=2)

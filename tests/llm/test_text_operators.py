@@ -191,6 +191,28 @@ def test_encoder_equals_the_tokenizer():
         assert list(encoder.encode(texts)) == plain == list(encoder.encode(texts))
 
 
+def test_new_words_go_straight_to_the_merge_model():
+    text = "Some new words, l'été and Straße.\nThen another line, the last."
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        encoder = Encoder(tokenizer_path(name))
+        plain = np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        list(encoder.encode([",", ".", "\n", "'été"]))
+        encoder.tokenizer = None
+        assert list(encoder.encode([text])) == [plain]
+
+
+def test_encoder_cuts_odd_texts_where_the_tokenizer_does():
+    # Texts made up for the test from pieces that meet in unusual ways.
+    pieces = [" ", "  ", "\n", "\n\n", "\t", "\x1f", "\x00", "a", "Word", "THE", "'s", "'S", "'", "é", "ªº", "µ", "½", "²", "Σ", "ж",
+              "e\u0301", "\u0301", "-", ".", ",", "!!", "12", "<|endoftext|>", "<|", "_", "中文", "ß", "İ", "×", "\xad", "😀"]
+    r = random.Random(5)
+    texts = ["".join(r.choices(pieces, k=r.randint(1, 12))) for _ in range(5000)]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        encoder = Encoder(tokenizer_path(name))
+        plain = [np.array(e.ids, "<u4").tobytes() for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert list(encoder.encode(texts)) == plain
+
+
 def test_token_files_round_trip(spark, documents, corpus, tmp_path):
     path, folder = tokenizer_path("byte_bpe_50k.json"), f"{tmp_path}/tokens"
     token_files.write_token_files(documents, path, folder)
